@@ -47,3 +47,32 @@ def null_safe_lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], value:
     cond = [F.col(f"__l.{k}").eqNullSafe(F.col(f"__k_{i}")) for i, k in enumerate(keys)]
     joined = left.join(right, cond, how)
     return joined.select(*[F.col(f"__l.`{c}`") for c in df.columns], F.col("__v").alias(value))
+
+
+def _bucket(col_name: str, width: int):
+    c = f"`{col_name}`"
+    return F.expr(f"({c} - pmod({c}, {width}L)) div {width}L")
+
+
+def previous_in_group(df: DataFrame, keys: Sequence[str], order: str, payload: Sequence[str],
+                      alias: str = "previous", bucket_width: int = 1 << 16) -> DataFrame:
+    """Add ``alias``: struct(order, *payload) of the row with the next smaller ``order`` in its group.
+
+    Null for the first row of a group. ``order`` must be integral and unique
+    within a group; keys must be non-null. A plain ``lag`` over a window per
+    group would put a hot group into one task; here each group is cut into
+    buckets of ``order`` of at most ``bucket_width`` rows. Inside a bucket the
+    previous row comes from ``lag``; the first row of a bucket takes the last
+    row of the nearest earlier bucket of its group, found from one small row
+    per (group, bucket).
+    """
+    row = F.struct(F.col(order), *[F.col(c) for c in payload])
+    keyed = df.withColumn("__bk", _bucket(order, bucket_width)).withColumn("__row", row)
+    inside = keyed.withColumn(
+        "__lag", F.lag("__row").over(Window.partitionBy(*keys, "__bk").orderBy(order)))
+    last = keyed.groupBy(*keys, "__bk").agg(F.max("__row").alias("__last"))
+    carry = last.withColumn(
+        "__carry", F.lag("__last").over(Window.partitionBy(*keys).orderBy("__bk"))
+    ).select(*keys, "__bk", "__carry")
+    joined = inside.join(carry, [*keys, "__bk"])
+    return joined.withColumn(alias, F.coalesce("__lag", "__carry")).drop("__bk", "__row", "__lag", "__carry")

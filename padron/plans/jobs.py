@@ -8,7 +8,7 @@ under the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.plans import audits, etl, reports
@@ -244,3 +244,122 @@ def enrolment_trend_from_extract(spark: SparkSession, folder: str) -> DataFrame:
 def teacher_load_as_reported(spark: SparkSession, folder: str) -> DataFrame:
     """Students per teacher by the province each record reports."""
     return reports.teacher_load_as_reported(_clean(spark, folder))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def school_openings_closures(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.school_openings_closures(_clean(spark, folder))
+
+
+def school_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.school_activity_span(_clean(spark, folder))
+
+
+def schools_changed_province(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.schools_changed_province(_clean(spark, folder))
+
+
+def schools_renamed(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.schools_renamed(_clean(spark, folder))
+
+
+def repeated_school_years(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.repeated_school_years(_clean(spark, folder))
+
+
+def sex_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.sex_count_mismatch(_extract(spark, folder))
+
+
+def period_label_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.period_label_check(_clean(spark, folder))
+
+
+def text_encoding_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.text_encoding_audit(_extract(spark, folder))
+
+
+def code_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.code_name_variants(_clean(spark, folder))
+
+
+def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.extract_file_audit(_extract(spark, folder))
+
+
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_corrections(_clean(spark, folder))
+
+
+def amie_province_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.amie_province_mismatch(_clean(spark, folder))
+
+
+def school_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.school_history_scd2(_clean(spark, folder))
+
+
+# ---------------------------------------------------------------- checks of the stored warehouse
+
+
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    fact, inst, loc = _stored(spark, folder)
+    return {"dim_ubicacion": loc, "dim_institucion": inst, "fact_matricula": fact}
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated primary keys of the stored tables."""
+    return constraints.primary_key_report(_tables(spark, folder), reg.PRIMARY_KEYS)
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """References of the stored tables without a parent."""
+    return constraints.foreign_key_report(_tables(spark, folder), reg.FOREIGN_KEYS)
+
+
+def check_column_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bounded column of the stored tables, the values out of bounds."""
+    return constraints.bounds_report(_tables(spark, folder), reg.WAREHOUSE_SPEC)
+
+
+def append_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of a new build from the extract that already exist in the stored tables."""
+    stored = _tables(spark, folder)
+    built = reg.build_warehouse(_clean(spark, folder))
+    parts = []
+    for table, key in reg.PRIMARY_KEYS.items():
+        new_keys = built[table].select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
+        old_keys = stored[table].select(F.col(key).alias("k")).distinct()
+        parts.append(new_keys.join(old_keys, "k", "left_semi")
+                     .select(F.lit(table).alias("table_name"), F.col("k").cast("string").alias("key_value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stored_ratio_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts whose ratio disagrees with the ratio rule on their own counts."""
+    fact, _, _ = _stored(spark, folder)
+    from padron.functions.ratios import guarded_ratio
+    expected = guarded_ratio("total_estudiantes", "total_docentes")
+    return (fact.select("id_matricula", F.col("ratio_est_docente").alias("stored"), expected.alias("expected"))
+            .where(~F.col("stored").eqNullSafe(F.col("expected"))))
+
+
+def unused_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored locations no stored school points to."""
+    _, inst, loc = _stored(spark, folder)
+    used = inst.select("id_ubicacion").where(F.col("id_ubicacion").isNotNull()).distinct()
+    return loc.join(used, "id_ubicacion", "left_anti").select("id_ubicacion", "provincia", "canton", "parroquia")
+
+
+def duplicate_location_tuples(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored locations repeating another location's seven columns under a larger id."""
+    _, _, loc = _stored(spark, folder)
+    smallest = F.min("id_ubicacion").over(Window.partitionBy(*reg.LOCATION_COLUMNS))
+    return (loc.withColumn("same_as", smallest)
+            .where(F.col("id_ubicacion") != F.col("same_as"))
+            .select("id_ubicacion", "same_as"))
