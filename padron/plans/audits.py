@@ -225,3 +225,24 @@ def school_history_scd2(clean: DataFrame) -> DataFrame:
     return spans.select(
         SCHOOL, "valid_from", "valid_to", (F.col("valid_to") == last_year).alias("is_current"),
         *[F.col(f"t.{c}").alias(c) for c in TRACKED])
+
+
+def extract_reconciliation(main_clean: DataFrame, annex_clean: DataFrame) -> DataFrame:
+    """School-years reported by both extracts, with their differences in totals.
+
+    Both inputs are clean records (the supplementary one with non-numeric
+    counts already set aside). Each side is summed per school-year before
+    the join, so the join sees one row per pair and side.
+    """
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        return (df.where(F.col(SCHOOL).isNotNull() & F.col(YEAR).isNotNull())
+                .groupBy(SCHOOL, YEAR)
+                .agg(F.count(F.lit(1)).alias(f"{prefix}_records"),
+                     F.sum("total_estudiantes").alias(f"{prefix}_students"),
+                     F.sum("total_docentes").alias(f"{prefix}_teachers")))
+
+    both = side(main_clean, "main").join(side(annex_clean, "anexo"), [SCHOOL, YEAR])
+    return both.select(
+        SCHOOL, YEAR, "main_records", "anexo_records",
+        (F.col("anexo_students") - F.col("main_students")).alias("students_diff"),
+        (F.col("anexo_teachers") - F.col("main_teachers")).alias("teachers_diff"))

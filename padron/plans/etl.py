@@ -1 +1,387 @@
-"""ETL runs."""
+"""ETL runs: build, check and load the warehouse.
+
+* ``checked_append``   build from an extract, check keys, references and
+  bounds against the built tables and the target, and append the three
+  tables (parents first) only when nothing is violated;
+* ``quarantine_build`` set aside records that break a warehouse rule, with
+  the reason, and build the warehouse from the rest;
+* ``two_extract_build`` the main and the supplementary extract as one build;
+* ``incremental_append``, ``school_dim_upsert``, ``location_dim_merge`` grow
+  a stored warehouse with newer school years;
+* ``jdbc_load``        the checked build appended to a relational database.
+
+Built tables are persisted while they are checked and written: the ids are
+deterministic, so a lost block is recomputed to the same values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from padron.functions.numbers import INT32_MAX, INT32_MIN
+from padron.operators.constraints import (
+    bound_violations,
+    duplicate_keys,
+    orphan_references,
+    text_too_long,
+)
+from padron.operators.keys import latest_per_key, null_safe_lookup
+from padron.operators.numbering import number_rows
+from padron.plans import registry as reg
+from padron.sources.tables import read_table, table_path
+from padron.sources.warehouse import append_tables, resumable_load, write_table
+
+TABLE_COLUMNS = {
+    "dim_ubicacion": reg.DIM_LOCATION_COLUMNS,
+    "dim_institucion": reg.DIM_INSTITUTION_COLUMNS,
+    "fact_matricula": reg.FACT_COLUMNS,
+}
+VIOLATION_SCHEMA = "rule string, table_name string, column_name string, bad_value string, rows bigint"
+
+# Text bounds of the clean record, as the warehouse declares them.
+RECORD_TEXT_BOUNDS = (
+    ("anio_lectivo", 50), ("zona", 50), ("regimen_escolar", 50), ("sostenimiento", 50),
+    ("area", 50), ("provincia", 100), ("canton", 100), ("parroquia", 100),
+    ("nivel_educacion", 100), ("nombre_institucion", 255),
+)
+
+
+def _persist(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in tables.items()}
+
+
+def _unpersist(tables: Mapping[str, DataFrame]) -> None:
+    for v in tables.values():
+        v.unpersist()
+
+
+def _existing(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    try:
+        return read_table(spark, target, name)
+    except Exception:
+        return None
+
+
+# ---------------------------------------------------------------- checks of a build
+
+
+def build_violations(built: Mapping[str, DataFrame],
+                     existing: Mapping[str, DataFrame | None] | None = None) -> DataFrame:
+    """Every rule a build breaks, one row per (rule, table, column, value).
+
+    Rules: primary keys unique and non-null (keys already in the target
+    count), references with a parent among built or existing parents, text
+    within its declared length (trailing spaces ignored), integers within 32
+    bits.
+    """
+    existing = existing or {}
+    parts = []
+    for table, key in reg.PRIMARY_KEYS.items():
+        prior = existing.get(table)
+        prior_keys = prior.select(key) if prior is not None else None
+        parts.append(duplicate_keys(built[table], key, prior_keys).select(
+            F.lit("primary_key").alias("rule"), F.lit(table).alias("table_name"),
+            F.lit(key).alias("column_name"), F.col("key_value").alias("bad_value"), "rows"))
+    for child, column, parent, parent_key in reg.FOREIGN_KEYS:
+        parents = built[parent].select(parent_key)
+        if existing.get(parent) is not None:
+            parents = parents.unionByName(existing[parent].select(parent_key))
+        parts.append(orphan_references(built[child], column, parents, parent_key).select(
+            F.lit("foreign_key").alias("rule"), F.lit(child).alias("table_name"),
+            F.lit(column).alias("column_name"), "bad_value", "rows"))
+    for table, spec in reg.WAREHOUSE_SPEC.items():
+        df = built[table]
+        for col, kind, length in spec:
+            if kind == "text":
+                bad, rule = text_too_long(col, length), "length"
+            elif kind == "int":
+                bad, rule = ~F.col(col).between(F.lit(INT32_MIN), F.lit(INT32_MAX)), "range"
+            else:
+                continue
+            parts.append(df.where(F.col(col).isNotNull() & bad)
+                         .groupBy(F.col(col).cast("string").alias("bad_value"))
+                         .agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
+                                 F.lit(col).alias("column_name"), "bad_value", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def checked_append(spark: SparkSession, raw: DataFrame, target: str, report: str) -> DataFrame:
+    """Build from ``raw``, check, and append to ``target`` only if nothing is violated.
+
+    The violations are written to ``report`` (a folder) and returned; with
+    none, the three tables are appended parents first and nothing is
+    returned. Integers are parsed wide so that an out-of-range value is a
+    reported violation rather than a failed cast.
+    """
+    clean = reg.clean_registry(raw, int_type="long")
+    built = _persist(reg.build_warehouse(clean))
+    existing = {t: _existing(spark, target, t) for t in reg.LOAD_ORDER}
+    violations = build_violations(built, existing)
+    violations.coalesce(1).write.mode("overwrite").parquet(report)
+    found = spark.read.parquet(report)
+    if found.limit(1).count() == 0:
+        typed = {t: _typed(built[t], t) for t in reg.LOAD_ORDER}
+        append_tables(typed, target, reg.LOAD_ORDER, TABLE_COLUMNS)
+    _unpersist(built)
+    return found
+
+
+def _typed(df: DataFrame, table: str) -> DataFrame:
+    """Cast a checked table to its stored types (integers to 32 bits)."""
+    casts = []
+    for col, kind, _ in reg.WAREHOUSE_SPEC[table]:
+        if kind == "int" and col not in ("id_ubicacion", "id_matricula"):
+            casts.append(F.col(col).cast("int").alias(col))
+        else:
+            casts.append(F.col(col))
+    return df.select(*casts)
+
+
+# ---------------------------------------------------------------- quarantine
+
+
+def _parsed(text: DataFrame) -> DataFrame:
+    """Clean text records with each integer column parsed wide, and their faults."""
+    cols, faults = [], []
+    for c in text.columns:
+        if c in reg.INTEGER_COLUMNS:
+            value = F.col(c).try_cast("decimal(38,10)")
+            whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("decimal(38,0)")
+            cols.append(F.coalesce(whole, F.lit(0).cast("decimal(38,0)")).alias(c))
+            faults.append(F.when(F.col(c).isNotNull() & value.isNull(), F.lit("not_a_number")))
+            faults.append(F.when(~F.coalesce(whole, F.lit(0)).between(F.lit(INT32_MIN), F.lit(INT32_MAX)),
+                                 F.lit("out_of_range")))
+        else:
+            cols.append(F.col(f"`{c}`"))
+    return text.select(*cols, F.array(*faults).alias("__number_faults"))
+
+
+def record_reasons(text: DataFrame, rules: str = "all") -> DataFrame:
+    """Clean records with ``reasons``: the warehouse rules each breaks.
+
+    ``rules='numbers'`` checks only that integer columns hold numbers in range.
+    """
+    parsed = _parsed(text)
+    reasons = [F.col("__number_faults")]
+    if rules == "all":
+        text_long = F.lit(False)
+        for col, n in RECORD_TEXT_BOUNDS:
+            if col in parsed.columns:
+                text_long = text_long | F.coalesce(text_too_long(col, n), F.lit(False))
+        reasons.append(F.array(
+            F.when(F.col("cod_amie").isNull(), F.lit("no_code")),
+            F.when(F.coalesce(text_too_long("cod_amie", 20), F.lit(False)), F.lit("code_too_long")),
+            F.when(text_long, F.lit("text_too_long"))))
+    merged = F.array_distinct(F.filter(F.flatten(F.array(*reasons)), lambda r: r.isNotNull()))
+    return parsed.withColumn("reasons", merged).drop("__number_faults")
+
+
+def _kept_clean(checked: DataFrame) -> DataFrame:
+    kept = checked.where(F.size("reasons") == 0).drop("reasons")
+    cols = [F.col(c).cast("int").alias(c) if c in reg.INTEGER_COLUMNS else F.col(f"`{c}`")
+            for c in kept.columns]
+    out = kept.select(*cols)
+    for c in reg.OPTIONAL_COUNTS:
+        if c not in out.columns:
+            out = out.withColumn(c, F.lit(None).cast("int"))
+    return out
+
+
+def quarantine_build(raw: DataFrame, rules: str = "all") -> tuple[DataFrame, DataFrame]:
+    """(quarantined records with reasons, clean kept records)."""
+    checked = record_reasons(reg.clean_text_records(raw), rules)
+    quarantined = (checked.where(F.size("reasons") > 0)
+                   .select(reg.POSITION, reg.SOURCE_FILE, F.explode("reasons").alias("reason")))
+    return quarantined, _kept_clean(checked)
+
+
+def quarantine_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """Quarantine bad records, build from the rest, overwrite the warehouse.
+
+    The quarantine is written to ``<target>/quarantine.parquet``; the three
+    tables are overwritten (the fact partitioned by school year). A rerun on
+    the same input writes the same tables.
+    """
+    quarantined, kept = quarantine_build(raw)
+    write_table(quarantined, target, "quarantine", "overwrite")
+    built = _persist(reg.build_warehouse(kept))
+    for name in reg.LOAD_ORDER:
+        write_table(built[name], target, name, "overwrite", TABLE_COLUMNS[name])
+    _unpersist(built)
+    return read_table(spark, target, "quarantine")
+
+
+def resumable_quarantine_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """The quarantine build loaded so that a stopped load completes on rerun.
+
+    Returns the finished fact table as stored in ``target``.
+    """
+    quarantined, kept = quarantine_build(raw)
+    built = _persist({**reg.build_warehouse(kept), "quarantine": quarantined})
+    resumable_load(built, target, ("quarantine", *reg.LOAD_ORDER),
+                   {**TABLE_COLUMNS, "quarantine": ("src_line", "source_file", "reason")})
+    _unpersist(built)
+    return read_table(spark, target, "fact_matricula").select(*reg.FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- two extracts
+
+
+def two_extract_build(main: DataFrame, annex: DataFrame,
+                      names: tuple[str, str] = ("registro", "registro_anexo")) -> dict[str, DataFrame]:
+    """Both extracts cleaned (numeric faults quarantined) and built as one warehouse.
+
+    Records of ``main`` come first in file order, then those of ``annex``.
+    The union's fact ids run 1..N in that order, and the dimensions take
+    first appearance in the same order. Returns the three tables, the fact
+    with an ``extract`` column, and the quarantined records.
+    """
+    q_main, k_main = quarantine_build(main, rules="numbers")
+    q_annex, k_annex = quarantine_build(annex, rules="numbers")
+    k_main = k_main.persist(StorageLevel.MEMORY_AND_DISK)
+    n_main = k_main.count()
+    f_main = number_rows(reg.fact_measures(k_main).withColumn("extract", F.lit(names[0])),
+                         reg.POSITION, "id_matricula", 1)
+    f_annex = number_rows(reg.fact_measures(k_annex).withColumn("extract", F.lit(names[1])),
+                          reg.POSITION, "id_matricula", n_main + 1)
+    facts = f_main.unionByName(f_annex)
+    # The union's order is its fact id: dimensions number by first id.
+    ordered = (k_main.join(f_main.select(reg.POSITION, "id_matricula"), reg.POSITION)
+               .unionByName(k_annex.join(f_annex.select(reg.POSITION, "id_matricula"), reg.POSITION))
+               .withColumn(reg.POSITION, F.col("id_matricula")).drop("id_matricula"))
+    locations = reg.dim_location(ordered)
+    schools = reg.dim_institution(ordered, locations)
+    quarantined = (q_main.withColumn("extract", F.lit(names[0]))
+                   .unionByName(q_annex.withColumn("extract", F.lit(names[1]))))
+    return {"dim_ubicacion": locations, "dim_institucion": schools,
+            "fact_matricula": facts, "quarantine": quarantined}
+
+
+def two_extract_load(spark: SparkSession, main: DataFrame, annex: DataFrame, target: str) -> DataFrame:
+    """Load both extracts into one warehouse at ``target``; returns the facts with their extract."""
+    built = _persist(two_extract_build(main, annex))
+    write_table(built["quarantine"], target, "quarantine", "overwrite")
+    for name in reg.LOAD_ORDER:
+        write_table(built[name], target, name, "overwrite", TABLE_COLUMNS[name])
+    write_table(built["fact_matricula"].select("id_matricula", "extract"), target, "fact_extract", "overwrite")
+    _unpersist(built)
+    fact = read_table(spark, target, "fact_matricula")
+    origin = read_table(spark, target, "fact_extract")
+    return fact.join(origin, "id_matricula").select(
+        "id_matricula", "extract", *[c for c in reg.FACT_COLUMNS if c != "id_matricula"])
+
+
+# ---------------------------------------------------------------- growing a stored warehouse
+
+
+def _smallest_id_per_tuple(locations: DataFrame) -> DataFrame:
+    return locations.groupBy(*reg.LOCATION_COLUMNS).agg(F.min("id_ubicacion").alias("id_ubicacion"))
+
+
+def location_dim_merge(stored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Stored locations plus the clean records' new tuples, numbered after the greatest stored id."""
+    max_id = stored.agg(F.max("id_ubicacion")).first()[0] or 0
+    seen = reg.distinct_locations(clean)
+    known = stored.select(*reg.LOCATION_COLUMNS)
+    cond = [seen[c].eqNullSafe(known[c]) for c in reg.LOCATION_COLUMNS]
+    new = seen.join(known, cond, "left_anti")
+    numbered = number_rows(new, "__first", "id_ubicacion", max_id + 1).select(*reg.DIM_LOCATION_COLUMNS)
+    return stored.select(*reg.DIM_LOCATION_COLUMNS).unionByName(numbered)
+
+
+def school_dim_upsert(stored_inst: DataFrame, merged_loc: DataFrame, clean: DataFrame) -> DataFrame:
+    """Type-1 merge: registry schools take their newest attributes; others stay as stored."""
+    newest = latest_per_key(clean.where(F.col("cod_amie").isNotNull()), "cod_amie", "anio_lectivo",
+                            reg.POSITION).select("cod_amie", *reg.SCHOOL_ATTRIBUTES, *reg.LOCATION_COLUMNS)
+    located = null_safe_lookup(newest, _smallest_id_per_tuple(merged_loc), reg.LOCATION_COLUMNS,
+                               "id_ubicacion").select(*reg.DIM_INSTITUTION_COLUMNS)
+    untouched = stored_inst.join(newest.select("cod_amie"), "cod_amie", "left_anti")
+    return untouched.select(*reg.DIM_INSTITUTION_COLUMNS).unionByName(located)
+
+
+def new_facts(stored_fact: DataFrame, clean: DataFrame) -> DataFrame:
+    """Facts of school years newer than the stored ones, ids after the greatest stored id."""
+    r = stored_fact.agg(F.max("anio_lectivo").alias("y"), F.max("id_matricula").alias("i")).first()
+    newer = clean.where(F.col("anio_lectivo").isNotNull())
+    if r["y"] is not None:
+        newer = newer.where(F.col("anio_lectivo") > F.lit(r["y"]))
+    return reg.fact_enrolment(newer, start=(r["i"] or 0) + 1)
+
+
+def incremental_append(spark: SparkSession, clean: DataFrame, stored: Mapping[str, DataFrame],
+                       target: str) -> DataFrame:
+    """Grow the ``stored`` warehouse with newer school years, writing it to ``target``.
+
+    ``target`` receives the merged dimensions and the stored plus new facts;
+    it must not be the folder ``stored`` is read from. Returns the new facts.
+    A rerun with ``target`` as the stored warehouse adds nothing.
+    """
+    locations = location_dim_merge(stored["dim_ubicacion"], clean)
+    built = _persist({
+        "dim_ubicacion": locations,
+        "dim_institucion": school_dim_upsert(stored["dim_institucion"], locations, clean),
+        "new_facts": new_facts(stored["fact_matricula"], clean),
+    })
+    write_table(built["dim_ubicacion"], target, "dim_ubicacion", "overwrite", reg.DIM_LOCATION_COLUMNS)
+    write_table(built["dim_institucion"], target, "dim_institucion", "overwrite", reg.DIM_INSTITUTION_COLUMNS)
+    write_table(stored["fact_matricula"].select(*reg.FACT_COLUMNS), target, "fact_matricula", "overwrite")
+    write_table(built["new_facts"], target, "fact_matricula", "append", reg.FACT_COLUMNS)
+    write_table(built["new_facts"], target, "appended_facts", "overwrite", reg.FACT_COLUMNS)
+    _unpersist(built)
+    return read_table(spark, target, "appended_facts").select(*reg.FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- JDBC
+
+
+def jdbc_load(spark: SparkSession, raw: DataFrame, url: str, properties: Mapping[str, str],
+              report: str) -> DataFrame:
+    """Checked build appended to a relational database over JDBC.
+
+    Every check runs before any row is sent; a violation raises and sends
+    nothing. Tables are appended by column name, parents first. Each
+    partition is inserted in one transaction, so a failed task leaves
+    nothing behind and its retry inserts the partition once; speculative
+    copies are not used for the writes. The target tables should declare
+    their keys, so that a task lost after its commit fails the retry
+    loudly instead of inserting twice.
+    """
+    clean = reg.clean_registry(raw, int_type="long")
+    built = _persist(reg.build_warehouse(clean))
+    existing = {}
+    for t in reg.LOAD_ORDER:
+        try:
+            existing[t] = spark.read.jdbc(url, t, properties=dict(properties))
+        except Exception:
+            existing[t] = None
+    violations = build_violations(built, existing)
+    violations.coalesce(1).write.mode("overwrite").parquet(report)
+    found = spark.read.parquet(report)
+    n = found.count()
+    if n:
+        _unpersist(built)
+        raise ValueError(f"{n} warehouse rule violations; nothing was sent (see {report})")
+    counts = []
+    for name in reg.LOAD_ORDER:
+        typed = _typed(built[name], name).select(*TABLE_COLUMNS[name])
+        typed.write.mode("append").option("isolationLevel", "READ_COMMITTED").jdbc(
+            url, name, properties=dict(properties))
+        counts.append((name, typed.count()))
+    _unpersist(built)
+    return spark.createDataFrame(counts, "table_name string, rows long")
+
+
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    try:
+        spark.read.parquet(table_path(folder, name)).schema
+    except Exception:
+        return False
+    return True

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.plans import audits, etl, reports
+from padron.streaming import registry as streaming
 from padron.plans import registry as reg
 from padron.operators import constraints, profiling
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
-from padron.session import configure_session
+from padron.session import configure_session, new_work_dir
 from padron.sources.extract import raw_scan as _raw_scan
 from padron.sources.extract import read_extract_parquet
 from padron.sources.tables import read_warehouse
@@ -102,7 +103,7 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(kept, "src_line", "row_id")
 
 
-def latest_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
+def newest_record_per_school(spark: SparkSession, folder: str) -> DataFrame:
     """Each school's newest clean record: code, position and school year."""
     clean = _clean(spark, folder)
     return latest_per_key(clean, "cod_amie", "anio_lectivo", "src_line").select(
@@ -363,3 +364,116 @@ def duplicate_location_tuples(spark: SparkSession, folder: str) -> DataFrame:
     return (loc.withColumn("same_as", smallest)
             .where(F.col("id_ubicacion") != F.col("same_as"))
             .select("id_ubicacion", "same_as"))
+
+
+# ---------------------------------------------------------------- ETL runs (write under the checkpoint folder)
+
+
+def registry_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and append the warehouse to a new target; returns the violations."""
+    raw = _extract(spark, folder)
+    run = new_work_dir(spark, "registry-etl")
+    return etl.checked_append(spark, raw, f"{run}/warehouse", f"{run}/violations.parquet")
+
+
+def registry_etl_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine bad records and overwrite the warehouse from the rest; returns the quarantine."""
+    raw = _extract(spark, folder)
+    return etl.quarantine_load(spark, raw, f"{new_work_dir(spark, 'registry-quarantine')}/warehouse")
+
+
+def warehouse_load_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Resumable load of the quarantine build; returns the finished fact table."""
+    raw = _extract(spark, folder)
+    return etl.resumable_quarantine_load(spark, raw, f"{new_work_dir(spark, 'registry-resume')}/warehouse")
+
+
+def registry_etl_two_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main and supplementary extracts loaded as one warehouse; returns the facts."""
+    main = _extract(spark, folder, "registro")
+    annex = _extract(spark, folder, "registro_anexo")
+    target = f"{new_work_dir(spark, 'registry-two-extracts')}/warehouse"
+    return etl.two_extract_load(spark, main, annex, target)
+
+
+def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    fact, inst, loc = _stored(spark, folder)
+    return {"dim_ubicacion": loc, "dim_institucion": inst, "fact_matricula": fact}
+
+
+def location_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored locations plus the registry's new ones."""
+    stored = _stored_tables(spark, folder)
+    return etl.location_dim_merge(stored["dim_ubicacion"], _clean(spark, folder))
+
+
+def school_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-1 merge of the stored school dimension with the registry."""
+    stored = _stored_tables(spark, folder)
+    clean = _clean(spark, folder)
+    merged = etl.location_dim_merge(stored["dim_ubicacion"], clean)
+    return etl.school_dim_upsert(stored["dim_institucion"], merged, clean)
+
+
+def warehouse_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """New school years appended to a copy of the stored warehouse; returns the new facts."""
+    stored = _stored_tables(spark, folder)
+    target = f"{new_work_dir(spark, 'incremental-append')}/warehouse"
+    return etl.incremental_append(spark, _clean(spark, folder), stored, target)
+
+
+JDBC_URL_SETTING = "spark.padron.jdbc.url"
+
+
+def registry_jdbc_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Checked build appended over JDBC to the database named by ``spark.padron.jdbc.url``.
+
+    Violations fail the job before any connection is made for writing; a
+    clean build without a configured database is an error too.
+    """
+    raw = _extract(spark, folder)
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    report = f"{new_work_dir(spark, 'registry-jdbc')}/violations.parquet"
+    if url is None:
+        violations = etl.build_violations(reg.build_warehouse(reg.clean_registry(raw, int_type="long")))
+        n = violations.count()
+        if n:
+            raise ValueError(f"{n} warehouse rule violations; nothing was sent")
+        raise ValueError(f"set {JDBC_URL_SETTING} to the target database")
+    return etl.jdbc_load(spark, raw, url, {}, report)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream(spark: SparkSession, folder: str, name: str = "registro") -> DataFrame:
+    schema = _extract(spark, folder, name).schema
+    return streaming.read_landing(spark, folder, schema, glob=f"{name}.parquet")
+
+
+def registry_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the extract into a fact folder partitioned by school year; returns what landed."""
+    run = new_work_dir(spark, "stream-ingest")
+    streaming.ingest_facts(_stream(spark, folder), f"{run}/facts", f"{run}/checkpoint")
+    return streaming.read_facts(spark, f"{run}/facts")
+
+
+def stream_enrolment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed totals per school year and reported province."""
+    run = new_work_dir(spark, "stream-totals")
+    streaming.running_totals(_stream(spark, folder), f"{run}/totals", f"{run}/checkpoint")
+    return streaming.read_totals(spark, f"{run}/totals")
+
+
+def stream_school_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed type-1 school table: each school's newest record."""
+    run = new_work_dir(spark, "stream-schools")
+    streaming.school_upserts(_stream(spark, folder), f"{run}/changes", f"{run}/checkpoint")
+    return streaming.read_schools(spark, f"{run}/changes")
+
+
+def extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """School-years in both extracts and how their totals differ."""
+    _, main = etl.quarantine_build(_extract(spark, folder, "registro"), rules="numbers")
+    _, annex = etl.quarantine_build(_extract(spark, folder, "registro_anexo"), rules="numbers")
+    return audits.extract_reconciliation(main, annex)
