@@ -32,11 +32,17 @@ def round_half_even(x: Column | str, digits: int = 2) -> Column:
     return F.rint(_c(x) * F.lit(scale)) / F.lit(scale)
 
 
-def guarded_ratio(num: Column | str, den: Column | str) -> Column:
-    """Row ratio ``num / den`` as stored: 0.0 unless ``den > 0``; decimal(10,2)."""
+def guarded_ratio(num: Column | str, den: Column | str, overflow: str = "fail") -> Column:
+    """Row ratio ``num / den`` as stored: 0.0 unless ``den > 0``; decimal(10,2).
+
+    A ratio beyond NUMERIC(10,2) fails the job, or with ``overflow='null'``
+    gives null so that a checked build can report it.
+    """
     n, d = _c(num), _c(den)
-    value = F.when(d > 0, round_half_even(n.cast("double") / d.cast("double"), 2))
-    return F.coalesce(value, F.lit(0.0)).cast("decimal(10,2)")
+    value = F.coalesce(F.when(d > 0, round_half_even(n.cast("double") / d.cast("double"), 2)), F.lit(0.0))
+    if overflow == "null":
+        return value.try_cast("decimal(10,2)")
+    return value.cast("decimal(10,2)")
 
 
 def null_if_zero(x: Column | str) -> Column:

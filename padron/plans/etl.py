@@ -101,6 +101,11 @@ def build_violations(built: Mapping[str, DataFrame],
             elif kind == "int":
                 bad, rule = ~F.col(col).between(F.lit(INT32_MIN), F.lit(INT32_MAX)), "range"
             else:
+                # A checked build leaves a ratio beyond NUMERIC(10,2) null.
+                parts.append(df.where(F.col(col).isNull()).groupBy(F.lit(None).cast("string").alias("bad_value"))
+                             .agg(F.count(F.lit(1)).alias("rows"))
+                             .select(F.lit("range").alias("rule"), F.lit(table).alias("table_name"),
+                                     F.lit(col).alias("column_name"), "bad_value", "rows"))
                 continue
             parts.append(df.where(F.col(col).isNotNull() & bad)
                          .groupBy(F.col(col).cast("string").alias("bad_value"))
@@ -122,7 +127,7 @@ def checked_append(spark: SparkSession, raw: DataFrame, target: str, report: str
     reported violation rather than a failed cast.
     """
     clean = reg.clean_registry(raw, int_type="long")
-    built = _persist(reg.build_warehouse(clean))
+    built = _persist(reg.build_warehouse(clean, ratio_overflow="null"))
     existing = {t: _existing(spark, target, t) for t in reg.LOAD_ORDER}
     violations = build_violations(built, existing)
     violations.coalesce(1).write.mode("overwrite").parquet(report)
@@ -355,7 +360,7 @@ def jdbc_load(spark: SparkSession, raw: DataFrame, url: str, properties: Mapping
     loudly instead of inserting twice.
     """
     clean = reg.clean_registry(raw, int_type="long")
-    built = _persist(reg.build_warehouse(clean))
+    built = _persist(reg.build_warehouse(clean, ratio_overflow="null"))
     existing = {}
     for t in reg.LOAD_ORDER:
         try:

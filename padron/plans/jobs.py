@@ -435,7 +435,8 @@ def registry_jdbc_load(spark: SparkSession, folder: str) -> DataFrame:
     url = spark.conf.get(JDBC_URL_SETTING, None)
     report = f"{new_work_dir(spark, 'registry-jdbc')}/violations.parquet"
     if url is None:
-        violations = etl.build_violations(reg.build_warehouse(reg.clean_registry(raw, int_type="long")))
+        violations = etl.build_violations(
+            reg.build_warehouse(reg.clean_registry(raw, int_type="long"), ratio_overflow="null"))
         n = violations.count()
         if n:
             raise ValueError(f"{n} warehouse rule violations; nothing was sent")

@@ -168,28 +168,33 @@ def dim_institution(clean: DataFrame, locations: DataFrame) -> DataFrame:
     return located.select(*DIM_INSTITUTION_COLUMNS)
 
 
-def fact_measures(clean: DataFrame) -> DataFrame:
+def fact_measures(clean: DataFrame, ratio_overflow: str = "fail") -> DataFrame:
     """Fact rows without the surrogate key: position, school, year, counts, ratio."""
     return clean.select(
         POSITION, "cod_amie", "anio_lectivo", *COUNT_COLUMNS,
-        guarded_ratio("total_estudiantes", "total_docentes").alias("ratio_est_docente"),
+        guarded_ratio("total_estudiantes", "total_docentes", ratio_overflow).alias("ratio_est_docente"),
     )
 
 
-def fact_enrolment(clean: DataFrame, start: int = 1, keep_position: bool = False) -> DataFrame:
+def fact_enrolment(clean: DataFrame, start: int = 1, keep_position: bool = False,
+                   ratio_overflow: str = "fail") -> DataFrame:
     """Enrolment fact: gap-free ids in file order, counts and stored ratio."""
-    numbered = number_rows(fact_measures(clean), POSITION, "id_matricula", start)
+    numbered = number_rows(fact_measures(clean, ratio_overflow), POSITION, "id_matricula", start)
     cols: Sequence[str] = FACT_COLUMNS if not keep_position else (*FACT_COLUMNS, POSITION)
     return numbered.select(*cols)
 
 
-def build_warehouse(clean: DataFrame) -> dict[str, DataFrame]:
-    """The three warehouse tables built from clean records."""
+def build_warehouse(clean: DataFrame, ratio_overflow: str = "fail") -> dict[str, DataFrame]:
+    """The three warehouse tables built from clean records.
+
+    ``ratio_overflow='null'`` leaves a ratio beyond NUMERIC(10,2) null for the
+    checks to report instead of failing the build.
+    """
     locations = dim_location(clean)
     return {
         "dim_ubicacion": locations,
         "dim_institucion": dim_institution(clean, locations),
-        "fact_matricula": fact_enrolment(clean),
+        "fact_matricula": fact_enrolment(clean, ratio_overflow=ratio_overflow),
     }
 
 

@@ -29,8 +29,22 @@ _SPARE = "__spare_field"
 
 
 def read_extract_parquet(spark: SparkSession, folder: str, name: str = "registro") -> DataFrame:
-    """A landed extract: position columns plus every raw column as text."""
-    return read_table(spark, folder, name)
+    """A landed extract: position columns plus every raw column as text.
+
+    Cleaning is row-local, so it runs in the scan's tasks. A small extract
+    stored as one row group scans in a single task; such a scan is spread
+    over the session's cores. A large extract already scans in more
+    partitions than there are cores and is left as it is.
+    """
+    return spread_small_scan(read_table(spark, folder, name))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the session has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def raw_scan(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
