@@ -1,5 +1,6 @@
 """ETL runs: checks before writes, reruns, resumed loads, incremental growth."""
 
+from collections import Counter
 from pyspark.sql import functions as F
 
 from padron.plans import etl, registry
@@ -10,7 +11,7 @@ from tests.test_golden import HEADER, ROWS, _write
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return Counter(tuple(r) for r in df.collect())
 
 
 def test_checked_append_writes_once_and_refuses_a_second_append(spark, scratch):

@@ -1,5 +1,6 @@
 """Streams give the batch answer however the input is split, and survive restarts."""
 
+from collections import Counter
 from pyspark.sql import functions as F
 
 from padron.plans import registry
@@ -22,7 +23,7 @@ def _stream(spark, folder, schema):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return Counter(tuple(r) for r in df.collect())
 
 
 def test_ingest_survives_a_restart(spark, data_root, scratch):
