@@ -246,3 +246,72 @@ def extract_reconciliation(main_clean: DataFrame, annex_clean: DataFrame) -> Dat
         SCHOOL, YEAR, "main_records", "anexo_records",
         (F.col("anexo_students") - F.col("main_students")).alias("students_diff"),
         (F.col("anexo_teachers") - F.col("main_teachers")).alias("teachers_diff"))
+
+
+# Reference SQL for the audits, runnable in DuckDB over the raw extract
+# registered as ``registro``; the clean records come from the build's
+# common table expressions.
+def _with_clean(body: str) -> str:
+    return f"WITH {reg.BUILD_CTES_SQL}\n{body}"
+
+
+SCHOOL_OPENINGS_CLOSURES_SQL = f"""WITH {reg.BUILD_CTES_SQL},
+sy AS (SELECT DISTINCT cod_amie, anio_lectivo FROM clean
+       WHERE cod_amie IS NOT NULL AND anio_lectivo IS NOT NULL),
+span AS (SELECT cod_amie, MIN(anio_lectivo) AS f, MAX(anio_lectivo) AS l FROM sy GROUP BY cod_amie)
+SELECT y.anio_lectivo, CAST(COUNT(*) AS BIGINT) AS active,
+       CAST((SELECT COUNT(*) FROM span WHERE f = y.anio_lectivo) AS BIGINT) AS first_seen,
+       CAST((SELECT COUNT(*) FROM span WHERE l = y.anio_lectivo) AS BIGINT) AS last_seen
+FROM sy y GROUP BY y.anio_lectivo"""
+
+SCHOOLS_RENAMED_SQL = _with_clean("""
+SELECT r.cod_amie, r.names, n.nombre_institucion AS newest_name
+FROM (SELECT cod_amie, CAST(COUNT(DISTINCT nombre_institucion) AS BIGINT) AS names FROM clean
+      WHERE cod_amie IS NOT NULL GROUP BY cod_amie HAVING COUNT(DISTINCT nombre_institucion) >= 2) r
+JOIN (SELECT cod_amie, nombre_institucion,
+             row_number() OVER (PARTITION BY cod_amie ORDER BY anio_lectivo DESC NULLS LAST, src_line) AS rn
+      FROM clean WHERE cod_amie IS NOT NULL) n ON n.cod_amie = r.cod_amie AND n.rn = 1""")
+
+PERIOD_LABEL_CHECK_SQL = _with_clean("""
+SELECT anio_lectivo, CAST(COUNT(*) AS BIGINT) AS records FROM clean
+WHERE anio_lectivo IS NULL
+   OR NOT regexp_full_match(anio_lectivo, '[0-9]{4}-[0-9]{4} Inicio')
+   OR CAST(substr(anio_lectivo, 6, 4) AS INTEGER) <> CAST(substr(anio_lectivo, 1, 4) AS INTEGER) + 1
+GROUP BY anio_lectivo""")
+
+AMIE_PROVINCE_MISMATCH_SQL = _with_clean("""
+SELECT src_line, cod_amie, anio_lectivo, cod_provincia, CAST(substr(cod_amie, 1, 2) AS INTEGER) AS prefix_code
+FROM clean
+WHERE regexp_matches(cod_amie, '^[0-9]{2}') AND cod_provincia <> 0
+  AND CAST(substr(cod_amie, 1, 2) AS INTEGER) <> cod_provincia""")
+
+LATE_CORRECTIONS_SQL = _with_clean("""
+SELECT src_line, cod_amie, anio_lectivo, earlier_src_line, identical FROM (
+  SELECT src_line, source_file, cod_amie, anio_lectivo,
+         lag(src_line) OVER w AS earlier_src_line,
+         lag(row(anio_lectivo, zona, provincia, cod_provincia, canton, cod_canton, parroquia, cod_parroquia,
+                 distrito, cod_amie, nombre_institucion, nivel_educacion, sostenimiento, area,
+                 regimen_escolar, jornada, docentes_f, docentes_m, total_docentes, estudiantes_f,
+                 estudiantes_m, total_estudiantes)) OVER w
+           IS NOT DISTINCT FROM
+         row(anio_lectivo, zona, provincia, cod_provincia, canton, cod_canton, parroquia, cod_parroquia,
+             distrito, cod_amie, nombre_institucion, nivel_educacion, sostenimiento, area,
+             regimen_escolar, jornada, docentes_f, docentes_m, total_docentes, estudiantes_f,
+             estudiantes_m, total_estudiantes) AS identical
+  FROM clean WHERE cod_amie IS NOT NULL AND anio_lectivo IS NOT NULL
+  WINDOW w AS (PARTITION BY cod_amie, anio_lectivo ORDER BY src_line))
+WHERE source_file LIKE '%correcciones%' AND earlier_src_line IS NOT NULL""")
+
+SCHOOLS_CHANGED_PROVINCE_SQL = _with_clean("""
+SELECT cod_amie, codes, first_code, newest_code FROM (
+  SELECT cod_amie,
+         CAST(COUNT(DISTINCT cod_provincia) OVER (PARTITION BY cod_amie) AS BIGINT) AS codes,
+         first_value(cod_provincia) OVER (PARTITION BY cod_amie
+             ORDER BY anio_lectivo ASC NULLS LAST, src_line ASC
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_code,
+         first_value(cod_provincia) OVER (PARTITION BY cod_amie
+             ORDER BY anio_lectivo DESC NULLS LAST, src_line ASC
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS newest_code,
+         row_number() OVER (PARTITION BY cod_amie ORDER BY src_line) AS rn
+  FROM clean WHERE cod_amie IS NOT NULL AND cod_provincia <> 0)
+WHERE rn = 1 AND codes >= 2""")

@@ -295,3 +295,28 @@ BUILD_CTES_SQL = (
 DIM_LOCATION_SQL = f"WITH {BUILD_CTES_SQL}\nSELECT * FROM built_location"
 DIM_INSTITUTION_SQL = f"WITH {BUILD_CTES_SQL}\nSELECT * FROM built_institution"
 FACT_ENROLMENT_SQL = f"WITH {BUILD_CTES_SQL}\nSELECT * FROM built_fact"
+
+DROP_EMPTY_ROWS_SQL = f"WITH {BUILD_CTES_SQL}\nSELECT src_line, source_file FROM clean"
+SURROGATE_KEY_SQL = (f"WITH {BUILD_CTES_SQL}\n"
+                     "SELECT src_line, CAST(row_number() OVER (ORDER BY src_line) AS BIGINT) AS row_id FROM clean")
+LATEST_PER_KEY_SQL = f"""WITH {BUILD_CTES_SQL}
+SELECT cod_amie, src_line, anio_lectivo
+FROM (SELECT cod_amie, src_line, anio_lectivo,
+             row_number() OVER (PARTITION BY cod_amie ORDER BY anio_lectivo DESC NULLS LAST, src_line) AS rn
+      FROM clean)
+WHERE rn = 1"""
+KEY_LOOKUP_NULL_SAFE_SQL = f"""WITH {BUILD_CTES_SQL}
+SELECT c.src_line, l.id_ubicacion
+FROM clean c LEFT JOIN built_location l
+  ON c.provincia IS NOT DISTINCT FROM l.provincia AND c.cod_provincia IS NOT DISTINCT FROM l.cod_provincia
+ AND c.canton IS NOT DISTINCT FROM l.canton AND c.cod_canton IS NOT DISTINCT FROM l.cod_canton
+ AND c.parroquia IS NOT DISTINCT FROM l.parroquia AND c.zona IS NOT DISTINCT FROM l.zona
+ AND c.regimen_escolar IS NOT DISTINCT FROM l.regimen_escolar"""
+TEACHER_LOAD_AS_REPORTED_SQL = f"""WITH {BUILD_CTES_SQL}
+SELECT provincia, CAST(SUM(total_estudiantes) AS BIGINT) AS total_estudiantes,
+       CAST(SUM(total_docentes) AS BIGINT) AS total_docentes,
+       CAST(CASE WHEN SUM(total_docentes) <> 0 THEN sign(SUM(total_estudiantes))
+            * ((20 * abs(SUM(total_estudiantes)) + SUM(total_docentes)) // (2 * SUM(total_docentes))) / 10.0
+            END AS DOUBLE) AS ratio_estudiantes_por_docente
+FROM clean WHERE anio_lectivo = '2023-2024 Inicio'
+GROUP BY provincia"""
