@@ -94,30 +94,37 @@ def build_violations(built: Mapping[str, DataFrame],
             F.lit("foreign_key").alias("rule"), F.lit(child).alias("table_name"),
             F.lit(column).alias("column_name"), "bad_value", "rows"))
     for table, spec in reg.WAREHOUSE_SPEC.items():
-        df = built[table]
-        for col, kind, length in spec:
-            if kind == "text":
-                bad, rule = text_too_long(col, length), "length"
-            elif kind == "int":
-                bad, rule = ~F.col(col).between(F.lit(INT32_MIN), F.lit(INT32_MAX)), "range"
-            else:
-                # A checked build leaves a ratio beyond NUMERIC(10,2) null.
-                parts.append(df.where(F.col(col).isNull()).groupBy(F.lit(None).cast("string").alias("bad_value"))
-                             .agg(F.count(F.lit(1)).alias("rows"))
-                             .select(F.lit("range").alias("rule"), F.lit(table).alias("table_name"),
-                                     F.lit(col).alias("column_name"), "bad_value", "rows"))
-                continue
-            parts.append(df.where(F.col(col).isNotNull() & bad)
-                         .groupBy(F.col(col).cast("string").alias("bad_value"))
-                         .agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                                 F.lit(col).alias("column_name"), "bad_value", "rows"))
+        parts.append(_bound_cells(built[table], table, spec))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _bound_cells(df: DataFrame, table: str, spec) -> DataFrame:
+    """Out-of-bound values of every bounded column of ``df``, counted in one pass.
+
+    Each row yields one cell per violated bound (usually none), so the scan
+    is shared by all columns and only violating values reach the shuffle.
+    """
+    cells = []
+    for col, kind, length in spec:
+        value = F.col(col).cast("string")
+        if kind == "text":
+            bad, rule = F.col(col).isNotNull() & text_too_long(col, length), "length"
+        elif kind == "int":
+            bad = F.col(col).isNotNull() & ~F.col(col).between(F.lit(INT32_MIN), F.lit(INT32_MAX))
+            rule = "range"
+        else:
+            # A checked build leaves a ratio beyond NUMERIC(10,2) null.
+            bad, rule, value = F.col(col).isNull(), "range", F.lit(None).cast("string")
+        cells.append(F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
+                                          value.alias("bad_value"))))
+    flagged = df.select(F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
+    return (flagged.groupBy("c.rule", "c.column_name", "c.bad_value").agg(F.count(F.lit(1)).alias("rows"))
+            .select("rule", F.lit(table).alias("table_name"), "column_name", "bad_value", "rows"))
+
+
 def checked_append(spark: SparkSession, raw: DataFrame, target: str, report: str) -> DataFrame:
     """Build from ``raw``, check, and append to ``target`` only if nothing is violated.
 
