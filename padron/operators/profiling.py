@@ -17,10 +17,6 @@ from padron.functions.missing import MISSING_TOKENS, is_missing
 from padron.functions.numbers import is_integer_text, is_numeric_text
 
 
-def _unpivot(row_df: DataFrame, columns: Sequence[str], prefix: str, value: str) -> DataFrame:
-    return row_df.unpivot([], [f"{prefix}{i}" for i in range(len(columns))], "__slot", value)
-
-
 def table_shape(raw: DataFrame, n_columns: int) -> DataFrame:
     """One row: every record (empty and repeated ones included) and the column count."""
     return raw.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -23,12 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import INT32_MAX, INT32_MIN
-from padron.operators.constraints import (
-    bound_violations,
-    duplicate_keys,
-    orphan_references,
-    text_too_long,
-)
+from padron.operators.constraints import duplicate_keys, orphan_references, text_too_long
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
 from padron.plans import registry as reg
@@ -40,7 +35,6 @@ TABLE_COLUMNS = {
     "dim_institucion": reg.DIM_INSTITUTION_COLUMNS,
     "fact_matricula": reg.FACT_COLUMNS,
 }
-VIOLATION_SCHEMA = "rule string, table_name string, column_name string, bad_value string, rows bigint"
 
 # Text bounds of the clean record, as the warehouse declares them.
 RECORD_TEXT_BOUNDS = (

@@ -478,3 +478,57 @@ def extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     _, main = etl.quarantine_build(_extract(spark, folder, "registro"), rules="numbers")
     _, annex = etl.quarantine_build(_extract(spark, folder, "registro_anexo"), rules="numbers")
     return audits.extract_reconciliation(main, annex)
+
+
+# Reference SQL for the checks of the stored warehouse, runnable in DuckDB
+# over the stored tables registered as views under their own names.
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'dim_ubicacion' AS table_name, CAST(id_ubicacion AS VARCHAR) AS key_value, CAST(COUNT(*) AS BIGINT) AS rows
+FROM dim_ubicacion GROUP BY id_ubicacion HAVING COUNT(*) > 1 OR id_ubicacion IS NULL
+UNION ALL
+SELECT 'dim_institucion', cod_amie, CAST(COUNT(*) AS BIGINT)
+FROM dim_institucion GROUP BY cod_amie HAVING COUNT(*) > 1 OR cod_amie IS NULL
+UNION ALL
+SELECT 'fact_matricula', CAST(id_matricula AS VARCHAR), CAST(COUNT(*) AS BIGINT)
+FROM fact_matricula GROUP BY id_matricula HAVING COUNT(*) > 1 OR id_matricula IS NULL
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT 'dim_institucion' AS table_name, 'id_ubicacion' AS column_name,
+       CAST(i.id_ubicacion AS VARCHAR) AS bad_value, CAST(COUNT(*) AS BIGINT) AS rows
+FROM dim_institucion i
+WHERE i.id_ubicacion IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_ubicacion u WHERE u.id_ubicacion = i.id_ubicacion)
+GROUP BY i.id_ubicacion
+UNION ALL
+SELECT 'fact_matricula', 'cod_amie', f.cod_amie, CAST(COUNT(*) AS BIGINT)
+FROM fact_matricula f
+WHERE f.cod_amie IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_institucion i WHERE i.cod_amie = f.cod_amie)
+GROUP BY f.cod_amie
+"""
+
+UNUSED_LOCATIONS_SQL = """
+SELECT u.id_ubicacion, u.provincia, u.canton, u.parroquia
+FROM dim_ubicacion u
+WHERE NOT EXISTS (SELECT 1 FROM dim_institucion i WHERE i.id_ubicacion = u.id_ubicacion)
+"""
+
+DUPLICATE_LOCATION_TUPLES_SQL = """
+SELECT id_ubicacion, same_as FROM (
+  SELECT id_ubicacion,
+         MIN(id_ubicacion) OVER (PARTITION BY provincia, cod_provincia, canton, cod_canton, parroquia,
+                                              zona, regimen_escolar) AS same_as
+  FROM dim_ubicacion)
+WHERE id_ubicacion <> same_as
+"""
+
+STORED_RATIO_AUDIT_SQL = """
+SELECT id_matricula, stored, expected FROM (
+  SELECT id_matricula, ratio_est_docente AS stored,
+         CAST(CASE WHEN total_docentes > 0
+                   THEN round_even(total_estudiantes / total_docentes * 100, 0) / 100 ELSE 0 END
+              AS DECIMAL(10,2)) AS expected
+  FROM fact_matricula)
+WHERE stored IS DISTINCT FROM expected
+"""
