@@ -315,3 +315,22 @@ SELECT cod_amie, codes, first_code, newest_code FROM (
          row_number() OVER (PARTITION BY cod_amie ORDER BY src_line) AS rn
   FROM clean WHERE cod_amie IS NOT NULL AND cod_provincia <> 0)
 WHERE rn = 1 AND codes >= 2""")
+
+CODE_NAME_VARIANTS_SQL = _with_clean("""
+SELECT level, code, name, records FROM (
+  SELECT level, code, name, records, COUNT(*) OVER (PARTITION BY level, code) AS names FROM (
+    SELECT 'provincia' AS level, cod_provincia AS code, provincia AS name, CAST(COUNT(*) AS BIGINT) AS records
+    FROM clean WHERE cod_provincia <> 0 AND provincia IS NOT NULL GROUP BY cod_provincia, provincia
+    UNION ALL
+    SELECT 'canton', cod_canton, canton, CAST(COUNT(*) AS BIGINT)
+    FROM clean WHERE cod_canton <> 0 AND canton IS NOT NULL GROUP BY cod_canton, canton))
+WHERE names >= 2""")
+
+REPEATED_SCHOOL_YEARS_SQL = _with_clean("""
+SELECT cod_amie, anio_lectivo, CAST(COUNT(*) AS BIGINT) AS records,
+       COUNT(DISTINCT row(zona, provincia, cod_provincia, canton, cod_canton, parroquia, cod_parroquia,
+                          distrito, nombre_institucion, nivel_educacion, sostenimiento, area,
+                          regimen_escolar, jornada, docentes_f, docentes_m, total_docentes, estudiantes_f,
+                          estudiantes_m, total_estudiantes)) = 1 AS all_identical
+FROM clean WHERE cod_amie IS NOT NULL AND anio_lectivo IS NOT NULL
+GROUP BY cod_amie, anio_lectivo HAVING COUNT(*) >= 2""")
