@@ -5,10 +5,11 @@ shingles is at least ``percent`` / 100; a group is what links connect. The
 join is exact:
 
 1. Documents with equal sets form one class, stood for by its smallest id.
-2. Order each set by (estimated to be in one document only first, hash). Two
-   similar sets share a shingle among their first n - ceil(t n) + 1. Only
-   such shingles that a count-min sketch calls repeated can be shared, so a
-   document whose text is mostly its own sends nothing.
+2. A count-min sketch estimates which shingles stand in one document only,
+   in a few, or in very many. With the sets in this order (then by hash), two
+   similar sets share a shingle among their first n - ceil(t n) + 1. Of these
+   only repeated ones can be shared, so a document whose text is mostly its
+   own sends nothing, and common passages bring no documents together.
 3. Documents that share one, at sizes that can link, are joined to the
    smallest of them; the components of this graph are clusters outside which
    no link exists.
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 
 from padron.llm.components import connected_components
 from padron.llm.signature_tree import SignatureTree
-from padron.llm.sketch import may_repeat, repeat_sketch
+from padron.llm.sketch import is_common, may_repeat, repeat_sketch
 from padron.llm.words import LOWER, run_hashes, split_words, text_chunks
 from padron.session import new_work_dir
 
@@ -91,6 +92,7 @@ def _prefixes(bits, words: int, percent: int):
             for rows, texts in text_chunks(batch):
                 h, cut = shingle_sets(texts, words)
                 repeated = may_repeat(bits.value, h)
+                common = is_common(bits.value, h)
                 chosen, prefix, sets = [], [], []
                 before = np.r_[0, np.cumsum(repeated)]
                 for i, (a, b) in enumerate(zip(cut.tolist(), cut[1:].tolist())):
@@ -99,7 +101,8 @@ def _prefixes(bits, words: int, percent: int):
                     if n and length > 0:
                         own = h[a:b]
                         chosen.append(i)
-                        prefix.append(own[repeated[a:b]][:length].view(np.int64))
+                        few, many = repeated[a:b] & ~common[a:b], repeated[a:b] & common[a:b]
+                        prefix.append(np.concatenate([own[few], own[many]])[:length].view(np.int64))
                         sets.append(own.view(np.int64))
                 if chosen:
                     yield pa.RecordBatch.from_pydict({

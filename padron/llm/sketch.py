@@ -1,15 +1,16 @@
 """A count-min sketch that tells which hashed items may occur more than once.
 
-Each partition counts its items in ``ROWS`` rows of cells, every count kept
-at 0, 1 or "2 or more". The partition sketches are added cell by cell, slice
-by slice, and only one bit per cell is kept: whether its count reached two.
+Each partition counts its items in ``ROWS`` rows of cells, every count sent
+as 0, 1 or "2 or more". The partition sketches are added cell by cell, slice
+by slice, and one bit per cell is kept: whether its count reached two. A much
+smaller map marks the cells that reached ``COMMON``.
 An item whose cells all reached two is estimated as repeated. Shared cells
 can only add to a count, so every truly repeated item is found; some single
 ones pass too, about one in ten when there are a fifth as many different
 items as cells, and more beyond. The result never depends on that: users of
 the sketch group what passes exactly.
 
-The sketch has a fixed size, ``ROWS << LOG_CELLS`` bits (64 MB), whatever the
+The sketch has a fixed size, ``ROWS << LOG_CELLS`` bits (64 MB) and a sixteenth of it for common items, whatever the
 input, which is what makes it safe to broadcast.
 """
 
@@ -24,6 +25,9 @@ from pyspark.sql import DataFrame
 
 ROWS = 2
 LOG_CELLS = 28
+#: Count from which an item is called common.
+COMMON = 8
+_LOG_COMMON_CELLS = 3
 _LOG_SLICE = 21
 _FLUSH = 4_000_000
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -37,8 +41,15 @@ def _cells(h: np.ndarray, row: int) -> np.ndarray:
     return (cell + np.uint64(row << LOG_CELLS)).astype(np.uint32)
 
 
-def may_repeat(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
+def is_common(sketch: tuple[np.ndarray, np.ndarray], h: np.ndarray) -> np.ndarray:
+    """Whether each hash is estimated to occur very often (a rough guess either way)."""
+    cell = _cells(h, 0) >> _LOG_COMMON_CELLS
+    return (sketch[1][cell >> 3] >> (7 - (cell & 7)) & 1).astype(bool)
+
+
+def may_repeat(sketch: tuple[np.ndarray, np.ndarray], h: np.ndarray) -> np.ndarray:
     """Whether each hash is estimated to occur at least twice."""
+    bits = sketch[0]
     out = np.ones(len(h), dtype=bool)
     for row in range(ROWS):
         cell = _cells(h, row)
@@ -89,22 +100,25 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             gaps = np.frombuffer(codec.decompress(r["gaps"], 4 * r["n"], asbytes=True), dtype=np.uint8)
             cells = np.cumsum(np.ascontiguousarray(gaps.reshape(4, -1).T).view(np.uint32).ravel())
             twice = np.unpackbits(np.frombuffer(r["twice"], dtype=np.uint8), count=r["n"])
-            own[cells] = np.minimum(own[cells] + twice + 1, 2)
+            own[cells] = np.minimum(own[cells] + twice + 1, COMMON)
     for s, own in counts.items():
-        yield pa.RecordBatch.from_pydict(
-            {"slice": pa.array([s], pa.int32()), "bits": pa.array([np.packbits(own >= 2).tobytes()], pa.binary())})
+        common = (own >= COMMON).reshape(-1, 1 << _LOG_COMMON_CELLS).any(axis=1)
+        yield pa.RecordBatch.from_pydict({
+            "slice": pa.array([s], pa.int32()), "bits": pa.array([np.packbits(own >= 2).tobytes()], pa.binary()),
+            "common": pa.array([np.packbits(common).tobytes()], pa.binary())})
 
 
 def repeat_sketch(rows: DataFrame, hashes: Hashes) -> Broadcast:
-    """Sketch the items of all ``rows`` and broadcast its bits for ``may_repeat``.
+    """Sketch the items of all ``rows`` and broadcast it for ``may_repeat`` and ``is_common``.
 
     ``hashes`` turns an Arrow batch into arrays of 64-bit item hashes. No item
     at all gives a sketch in which nothing repeats.
     """
     parts = rows.mapInArrow(_partition_sketch(hashes), "slice int, n int, gaps binary, twice binary")
-    merged = parts.repartition("slice").mapInArrow(_merge_slices, "slice int, bits binary")
+    merged = parts.repartition("slice").mapInArrow(_merge_slices, "slice int, bits binary, common binary")
     bits = np.zeros(ROWS << LOG_CELLS >> 3, dtype=np.uint8)
-    width = 1 << _LOG_SLICE >> 3
+    common = np.zeros(len(bits) >> _LOG_COMMON_CELLS, dtype=np.uint8)
     for r in merged.collect():  # one row per slice, 64 MB in all
-        bits[r["slice"] * width:(r["slice"] + 1) * width] = np.frombuffer(r["bits"], dtype=np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(bits)
+        for whole, part in ((bits, r["bits"]), (common, r["common"])):
+            whole[r["slice"] * len(part):(r["slice"] + 1) * len(part)] = np.frombuffer(part, dtype=np.uint8)
+    return rows.sparkSession.sparkContext.broadcast((bits, common))

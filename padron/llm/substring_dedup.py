@@ -6,8 +6,8 @@ is removed, so each repeated passage stays in one document only.
 
 1. Every partition sketches its windows; the merged count-min sketch tells
    which windows may occur twice (``sketch``).
-2. Only those windows are grouped exactly, by a 96-bit fingerprint of their
-   words. Within a task, a window that an earlier document of the same task
+2. Only those windows are grouped, by a 64-bit fingerprint of their words
+   (two different windows among n agree with a chance of n / 2^64 each). Within a task, a window that an earlier document of the same task
    holds is settled at once, so a passage held by a large share of all
    documents sends one row per task, not one per document.
 3. The starts found are gathered per document and the covered words cut out.
@@ -30,11 +30,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.llm.sketch import may_repeat, repeat_sketch
-from padron.llm.words import split_words, text_chunks
+from padron.llm.words import mix, split_words, text_chunks
 
 WINDOW_WORDS = 13
 _RESOLVE = 2_000_000
-_FOUND = "doc_id long, text_key long, at int, run int, h1 long, h2 int"
+#: ``place``: first word of a run of window starts times 2^32, plus their number; negative once settled.
+_FOUND = "doc_id long, text_key long, place long, window long"
 
 
 def _window_hashes(length: int):
@@ -51,24 +52,23 @@ def _settle(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     Those leave as runs of consecutive starts without a fingerprint; of all
     others one row each remains to be grouped with those of other tasks.
     """
-    doc, key, at, h1, h2 = (np.concatenate(c) for c in zip(*parts))
-    order = np.lexsort((h2, h1))
-    new = np.r_[True, (h1[order][1:] != h1[order][:-1]) | (h2[order][1:] != h2[order][:-1])]
+    doc, key, at, window = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(window)
+    new = np.r_[True, window[order][1:] != window[order][:-1]]
     smallest = np.minimum.reduceat(doc[order], np.flatnonzero(new))
     later = np.empty(len(doc), dtype=bool)
     later[order] = doc[order] > smallest[np.cumsum(new) - 1]
-    own = np.flatnonzero(later)
+    own, rest = np.flatnonzero(later), np.flatnonzero(~later)
     first = np.flatnonzero(np.r_[True, (np.diff(at[own]) != 1) | (np.diff(doc[own]) != 0)
                                  | (np.diff(key[own]) != 0)][:len(own)])
     run = np.diff(np.r_[first, len(own)])
-    begin, rest = own[first], np.flatnonzero(~later)
-    rows = np.r_[begin, rest]
-    settled = np.arange(len(rows)) < len(begin)
+    rows = np.r_[own[first], rest]
+    # Settled runs need no partner; they are spread by document.
+    window[own] = mix((doc[own] + (at[own] << 32)).view(np.uint64))
     return pa.RecordBatch.from_pydict({
-        "doc_id": pa.array(doc[rows]), "text_key": pa.array(key[rows]), "at": pa.array(at[rows].astype(np.int32)),
-        "run": pa.array(np.r_[run, np.ones(len(rest), dtype=np.int64)].astype(np.int32)),
-        "h1": pa.array(np.where(settled, doc[rows] * 31 + at[rows], h1[rows].view(np.int64))),
-        "h2": pa.array(h2[rows], mask=settled)})
+        "doc_id": pa.array(doc[rows]), "text_key": pa.array(key[rows]),
+        "place": pa.array(np.r_[-((at[own[first]] << 32) + run), (at[rest] << 32) + 1]),
+        "window": pa.array(window[rows].view(np.int64))})
 
 
 def _candidates(bits, length: int):
@@ -78,14 +78,13 @@ def _candidates(bits, length: int):
             for rows, texts in text_chunks(batch):
                 words = split_words(texts)
                 start = words.starts(length)
-                h1 = words.run_hashes(length)[start]
-                kept = np.flatnonzero(may_repeat(bits.value, h1))
+                window = words.run_hashes(length)[start]
+                kept = np.flatnonzero(may_repeat(bits.value, window))
                 start = start[kept]
                 row = np.searchsorted(words.offsets, start, side="right") - 1
                 doc = rows.column("doc_id").to_numpy(zero_copy_only=False)
                 key = rows.column("text_key").to_numpy(zero_copy_only=False)
-                h2 = (words.run_hashes(length, 1)[start] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                parts.append((doc[row], key[row], start - words.offsets[row], h1[kept], h2))
+                parts.append((doc[row], key[row], start - words.offsets[row], window[kept]))
                 size += len(kept)
                 if size >= _RESOLVE:
                     yield _settle(parts)
@@ -105,9 +104,9 @@ def _cut(length: int):
                     n_words.append(len(words))
                     if marks.is_valid:
                         edge = np.zeros(len(words) + 1, dtype=np.int32)
-                        at = marks.values.field("at").to_numpy()
-                        np.add.at(edge, at, 1)
-                        np.add.at(edge, at + marks.values.field("run").to_numpy() + length - 1, -1)
+                        place = np.abs(marks.values.to_numpy())
+                        np.add.at(edge, place >> 32, 1)
+                        np.add.at(edge, (place >> 32) + (place & 0xFFFFFFFF) + length - 1, -1)
                         words = list(compress(words, (np.cumsum(edge[:-1]) == 0).tolist()))
                     n_removed.append(n_words[-1] - len(words))
                     kept.append(None if text is None else b" ".join(words))
@@ -129,9 +128,9 @@ def remove_repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, *, id_c
     known = texts.where("doc_id is not null and text is not null")
     bits = repeat_sketch(known.select("text"), _window_hashes(length))
     found = known.mapInArrow(_candidates(bits, length), _FOUND)
-    earliest = F.min("doc_id").over(Window.partitionBy("h1", "h2"))
+    earliest = F.min("doc_id").over(Window.partitionBy("window"))
     marks = (found.withColumn("earliest", earliest)
-             .where("h2 is null or doc_id > earliest")
-             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("at", "run")).alias("marks")))
+             .where("place < 0 or doc_id > earliest")
+             .groupBy("doc_id", "text_key").agg(F.collect_list("place").alias("marks")))
     return (texts.join(marks, ["doc_id", "text_key"], "left").select("doc_id", "text", "marks")
             .mapInArrow(_cut(length), "doc_id long, n_words long, n_removed long, text string"))
