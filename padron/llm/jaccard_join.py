@@ -189,6 +189,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
                              "doc_id long, n long, prefix array<long>, shingles array<long>")
     firsts = classes.select(F.col("first").alias("doc_id")).distinct()
     sets = stored(found.join(firsts, "doc_id", "left_semi"), "sets")
+    bits.destroy()
+    del bits, found
 
     clusters = _clusters(sets, percent)
     clusters = clusters.union(clusters.select("component", "component").distinct())

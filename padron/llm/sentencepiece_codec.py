@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _WORD = re.compile(r"\n| *[^ \n]+| +")
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 1_000_000
 
 
 class PieceTransducer:
@@ -39,7 +39,6 @@ class PieceTransducer:
 
     def __init__(self, ranks: dict[str, float], ids: dict[str, int], byte_ids: list[int], prefix: bool = True):
         self.ranks, self.ids, self.byte_ids, self.prefix = ranks, ids, byte_ids, prefix
-        self.longest = max(map(len, ids), default=1)
         # How each piece's outer characters grow while it is merged: (rank of a merge, outer symbol before it).
         self.right_edge: dict[str, list] = {}
         self.left_edge: dict[str, list] = {}
@@ -48,7 +47,10 @@ class PieceTransducer:
             if steps is not None:
                 self.right_edge[piece] = [(rank, symbols[-1]) for rank, symbols in steps]
                 self.left_edge[piece] = [(rank, symbols[0]) for rank, symbols in steps]
-        self.free: dict[tuple[str, str], bool] = {}
+        self.free: dict[str, dict[str, bool]] = {piece: {} for piece in self.right_edge}
+        # Every start of a piece, and whether it is one that merging can build.
+        self.starts = {piece[:n]: False for piece in ids for n in range(1, len(piece) + 1)}
+        self.starts |= dict.fromkeys(self.right_edge, True)
 
     def _merges(self, piece: str) -> list[tuple[float, list[str]]] | None:
         """The merges that build a piece, or None if merging ends elsewhere."""
@@ -78,7 +80,7 @@ class PieceTransducer:
 
     def path(self, word: str) -> list[int]:
         """Ids along the path of least weight for one normalised word."""
-        n = len(word)
+        n, starts = len(word), self.starts
         last: list[str | None] = [""] + [None] * n
         for i in range(n):
             before = last[i]
@@ -87,14 +89,18 @@ class PieceTransducer:
             if word[i] not in self.ids:
                 last[i + 1] = word[i]
                 continue
-            for j in range(i + 1, min(n, i + self.longest) + 1):
+            free = self.free.get(before)
+            for j in range(i + 1, n + 1):
                 piece = word[i:j]
-                if last[j] is None and piece in self.right_edge:
-                    if before and before in self.right_edge:
-                        free = self.free.get((before, piece))
-                        if free is None:
-                            free = self.free[before, piece] = self._side_by_side(before, piece)
-                        if not free:
+                whole = starts.get(piece)
+                if whole is None:
+                    break
+                if whole and last[j] is None:
+                    if free is not None:
+                        fits = free.get(piece)
+                        if fits is None:
+                            fits = free[piece] = self._side_by_side(before, piece)
+                        if not fits:
                             continue
                     last[j] = piece
         out: list[int] = []
@@ -139,7 +145,6 @@ class Codec:
         if ids is None:
             if len(self.known) >= _KNOWN_WORDS:
                 self.known.clear()
-                self.model.free.clear()
             ids = self.known[word] = np.array(self.model.path(word.replace(" ", MARK)), dtype=np.int32).tobytes()
         return ids
 

@@ -118,7 +118,9 @@ def repeat_sketch(rows: DataFrame, hashes: Hashes) -> Broadcast:
     merged = parts.repartition("slice").mapInArrow(_merge_slices, "slice int, bits binary, common binary")
     bits = np.zeros(ROWS << LOG_CELLS >> 3, dtype=np.uint8)
     common = np.zeros(len(bits) >> _LOG_COMMON_CELLS, dtype=np.uint8)
-    for r in merged.collect():  # one row per slice, 64 MB in all
-        for whole, part in ((bits, r["bits"]), (common, r["common"])):
-            whole[r["slice"] * len(part):(r["slice"] + 1) * len(part)] = np.frombuffer(part, dtype=np.uint8)
+    for batch in merged.toArrow().to_batches():  # one row per slice, 68 MB in all
+        for s, *parts in zip(*batch.columns):
+            for whole, part in zip((bits, common), parts):
+                own, s_at = np.frombuffer(part.as_buffer(), dtype=np.uint8), s.as_py()
+                whole[s_at * len(own):(s_at + 1) * len(own)] = own
     return rows.sparkSession.sparkContext.broadcast((bits, common))
