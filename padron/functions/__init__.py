@@ -2,10 +2,9 @@
 
 from padron.functions.missing import MISSING_TOKENS, is_missing, token_to_null
 from padron.functions.numbers import (
-    fits_int32,
     is_integer_text,
     is_numeric_text,
-    parse_wide_integer,
+    whole_number,
     zero_filled_int,
 )
 from padron.functions.ratios import (
@@ -21,10 +20,9 @@ __all__ = [
     "MISSING_TOKENS",
     "is_missing",
     "token_to_null",
-    "fits_int32",
     "is_integer_text",
     "is_numeric_text",
-    "parse_wide_integer",
+    "whole_number",
     "zero_filled_int",
     "guarded_ratio",
     "null_if_zero",

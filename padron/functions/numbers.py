@@ -16,9 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits, optional fraction.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # An integer numeral: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -40,19 +40,15 @@ def is_integer_text(col: Column | str) -> Column:
     return _c(col).rlike(INTEGER_PATTERN)
 
 
-def parse_wide_integer(text: Column | str) -> Column:
-    """Truncated integer value of numeric text as ``decimal(38,0)``, or null.
-
-    Never fails: non-numeric text and missing values give null. Used where
-    bad values are reported or set aside rather than failing the job.
-    """
+def whole_number(text: Column | str) -> Column:
+    """Numeric text truncated toward zero, as text without its fraction; other text as it is."""
     t = _c(text)
-    value = F.when(is_numeric_text(t), t.try_cast(_WIDE))
-    return _truncate(value)
+    whole = F.regexp_replace(t, r"\.[0-9]*\z", "")
+    return F.when(is_numeric_text(t), F.when(whole.rlike("[0-9]"), whole).otherwise("0")).otherwise(t)
 
 
 def _truncate(value: Column) -> Column:
-    # Truncation toward zero of an exact decimal.
+    # Numerals with an exponent keep their fraction until here.
     return F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("decimal(38,0)")
 
 
@@ -63,10 +59,5 @@ def zero_filled_int(text: Column | str, int_type: str = "int") -> Column:
     text or a value beyond the target type fails the job (ANSI casts).
     """
     t = _c(text)
-    exact = t.cast(_WIDE)
-    return F.coalesce(_truncate(exact).cast(int_type), F.lit(0).cast(int_type))
-
-
-def fits_int32(col: Column | str) -> Column:
-    c = _c(col)
-    return c.between(F.lit(INT32_MIN), F.lit(INT32_MAX))
+    value = F.when(is_numeric_text(t), whole_number(t).cast("decimal(38,0)")).otherwise(_truncate(t.cast(_WIDE)))
+    return F.coalesce(value.cast(int_type), F.lit(0).cast(int_type))

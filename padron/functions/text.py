@@ -11,7 +11,7 @@ MOJIBAKE_PATTERN = "[Â-ß][\u0080-¿]"
 # Any character that is not a Latin-1 character.
 BEYOND_LATIN1_PATTERN = "[^\u0000-ÿ]"
 # A well-formed school-year label, e.g. '2023-2024 Inicio'.
-PERIOD_LABEL_PATTERN = r"^([0-9]{4})-([0-9]{4}) Inicio$"
+PERIOD_LABEL_PATTERN = r"^([0-9]{4})-([0-9]{4}) Inicio\z"
 
 
 def _c(col: Column | str) -> Column:

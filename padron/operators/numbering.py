@@ -10,27 +10,21 @@ column, with the work spread over the cluster:
    values are distributed, so no bucket becomes a hot group;
 2. each row's rank inside its bucket comes from ``row_number()`` over a
    window partitioned by bucket;
-3. rows per bucket are counted (partial aggregation, one small row per
-   bucket and map task reaches the shuffle) and turned into cumulative
-   offsets. When the bucket count is within ``max_local_buckets`` the
-   offsets are computed from that bounded summary and joined back as a
-   broadcast of proven size; beyond it the same scheme is applied to the
-   bucket counts themselves, with shuffle joins.
+3. rows per bucket are counted and turned into offsets: running sums inside
+   buckets of buckets, and again over those. Three levels of 2^20 cover every
+   bigint, so the running sum at the top has a handful of rows.
 
-The ids depend only on the data, never on partitioning or task order, so a
+The plan is lazy and the same for every input. The ids depend only on the data, never on partitioning or task order, so a
 recomputed task produces the same ids.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
-DEFAULT_MAX_LOCAL_BUCKETS = 1 << 18
+_LEVELS = 3
 
 
 def _bucket(col_name: str, width: int):
@@ -39,47 +33,31 @@ def _bucket(col_name: str, width: int):
     return F.expr(f"({c} - pmod({c}, {width}L)) div {width}L")
 
 
-def _exclusive_offsets(counts: DataFrame, key: str, weight: str, width: int,
-                       max_local: int, level: int) -> DataFrame:
-    """(key, offset) with offset = sum of ``weight`` over rows of smaller key."""
-    spark = counts.sparkSession
-    offset = f"__offset{level}"
-    sample = counts.select(key, weight).limit(max_local + 1).collect()
-    if len(sample) <= max_local:
-        ordered = sorted((r[0], int(r[1])) for r in sample)
-        starts = [0, *accumulate(w for _, w in ordered)][:-1] if ordered else []
-        schema = T.StructType([
-            T.StructField(key, T.LongType(), False),
-            T.StructField(offset, T.LongType(), False),
-        ])
-        local = spark.createDataFrame(
-            [(k, s) for (k, _), s in zip(ordered, starts)], schema=schema)
-        # Bounded by max_local rows: safe to broadcast.
-        return F.broadcast(local)
-    upper = f"__bucket{level + 1}"
-    inner = Window.partitionBy(upper).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    staged = (counts.select(key, weight)
-              .withColumn(upper, _bucket(key, width))
-              .withColumn("__within", F.coalesce(F.sum(weight).over(inner), F.lit(0)).cast("long")))
-    totals = staged.groupBy(upper).agg(F.sum(weight).cast("long").alias("__total"))
-    upper_offsets = _exclusive_offsets(totals, upper, "__total", width, max_local, level + 1)
-    return (staged.join(upper_offsets, upper)
-            .select(key, (F.col(f"__offset{level + 1}") + F.col("__within")).alias(offset)))
+def _offsets(counts: DataFrame, key: str, width: int, level: int = 1) -> DataFrame:
+    """(key, before) with the sum of ``rows`` over all smaller keys."""
+    if level == _LEVELS:
+        earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(key, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    upper = f"__bucket{level}"
+    earlier = Window.partitionBy(upper).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    staged = counts.withColumn(upper, _bucket(key, width)).withColumn(
+        "within", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    totals = staged.groupBy(upper).agg(F.sum("rows").alias("rows"))
+    return staged.join(_offsets(totals, upper, width, level + 1), upper).select(
+        key, (F.col("before") + F.col("within")).alias("before"))
 
 
 def number_rows(df: DataFrame, order_col: str, id_col: str, start: int = 1, *,
-                bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                max_local_buckets: int = DEFAULT_MAX_LOCAL_BUCKETS) -> DataFrame:
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... in ascending order of ``order_col``.
 
-    ``order_col`` must be integral, non-null and unique. Runs one small job to
-    count rows per bucket; the returned DataFrame is lazy.
+    ``order_col`` must be integral, non-null and unique.
     """
     bucket = "__bucket0"
     keyed = df.withColumn(bucket, _bucket(order_col, bucket_width))
-    counts = keyed.groupBy(bucket).agg(F.count(F.lit(1)).alias("__rows"))
-    offsets = _exclusive_offsets(counts, bucket, "__rows", bucket_width, max_local_buckets, 0)
+    counts = keyed.groupBy(bucket).agg(F.count(F.lit(1)).alias("rows"))
+    offsets = _offsets(counts, bucket, bucket_width).withColumnRenamed("before", "__before")
     rank = F.row_number().over(Window.partitionBy(bucket).orderBy(order_col))
     numbered = keyed.join(offsets, bucket).withColumn(
-        id_col, (F.col("__offset0") + rank + F.lit(start - 1)).cast("long"))
-    return numbered.drop(bucket, "__offset0")
+        id_col, (F.col("__before") + rank + F.lit(start - 1)).cast("long"))
+    return numbered.drop(bucket, "__before")

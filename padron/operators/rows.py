@@ -37,16 +37,3 @@ def drop_empty_rows(df: DataFrame, data_columns: Sequence[str]) -> DataFrame:
     first so that a row of tokens counts as empty.
     """
     return df.where(any_present(data_columns))
-
-
-def select_strict(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project ``columns``; a missing column is an error."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-    return df.select(*[F.col(f"`{c}`") for c in columns])
-
-
-def select_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project the listed columns that exist, in the listed order."""
-    return df.select(*[F.col(f"`{c}`") for c in columns if c in df.columns])

@@ -19,10 +19,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import INT32_MAX, INT32_MIN
+from padron.functions.numbers import INT32_MAX, INT32_MIN, is_numeric_text, whole_number
 from padron.operators.constraints import duplicate_keys, orphan_references, text_too_long
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
@@ -56,7 +57,9 @@ def _unpersist(tables: Mapping[str, DataFrame]) -> None:
 def _existing(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     try:
         return read_table(spark, target, name)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -131,7 +134,7 @@ def checked_append(spark: SparkSession, raw: DataFrame, target: str, report: str
     built = _persist(reg.build_warehouse(clean, ratio_overflow="null"))
     existing = {t: _existing(spark, target, t) for t in reg.LOAD_ORDER}
     violations = build_violations(built, existing)
-    violations.coalesce(1).write.mode("overwrite").parquet(report)
+    violations.write.mode("overwrite").parquet(report)
     found = spark.read.parquet(report)
     if found.limit(1).count() == 0:
         typed = {t: _typed(built[t], t) for t in reg.LOAD_ORDER}
@@ -159,11 +162,12 @@ def _parsed(text: DataFrame) -> DataFrame:
     cols, faults = [], []
     for c in text.columns:
         if c in reg.INTEGER_COLUMNS:
-            value = F.col(c).try_cast("decimal(38,10)")
-            whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("decimal(38,0)")
+            value = F.when(is_numeric_text(c), whole_number(c)).otherwise(F.col(c))
+            whole = F.floor(value.try_cast("decimal(38,0)"))
             cols.append(F.coalesce(whole, F.lit(0).cast("decimal(38,0)")).alias(c))
-            faults.append(F.when(F.col(c).isNotNull() & value.isNull(), F.lit("not_a_number")))
-            faults.append(F.when(~F.coalesce(whole, F.lit(0)).between(F.lit(INT32_MIN), F.lit(INT32_MAX)),
+            faults.append(F.when(F.col(c).isNotNull() & whole.isNull() & ~is_numeric_text(c), F.lit("not_a_number")))
+            faults.append(F.when((is_numeric_text(c) & whole.isNull())
+                                 | ~F.coalesce(whole, F.lit(0)).between(F.lit(INT32_MIN), F.lit(INT32_MAX)),
                                  F.lit("out_of_range")))
         else:
             cols.append(F.col(f"`{c}`"))
@@ -369,7 +373,7 @@ def jdbc_load(spark: SparkSession, raw: DataFrame, url: str, properties: Mapping
         except Exception:
             existing[t] = None
     violations = build_violations(built, existing)
-    violations.coalesce(1).write.mode("overwrite").parquet(report)
+    violations.write.mode("overwrite").parquet(report)
     found = spark.read.parquet(report)
     n = found.count()
     if n:

@@ -20,7 +20,7 @@ from padron.operators.numbering import number_rows
 from padron.session import configure_session, new_work_dir
 from padron.sources.extract import raw_scan as _raw_scan
 from padron.sources.extract import read_extract_parquet
-from padron.sources.tables import read_warehouse
+from padron.sources.tables import read_warehouse, table_path
 
 
 def _extract(spark: SparkSession, folder: str, name: str = "registro") -> DataFrame:
@@ -41,8 +41,8 @@ def _stored(spark: SparkSession, folder: str):
 
 
 def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw extract, tokens as null, every value as text, in file order."""
-    return _raw_scan(_extract(spark, folder)).orderBy("src_line")
+    """The raw extract, tokens as null, every value as text; ``src_line`` gives the file order."""
+    return _raw_scan(_extract(spark, folder))
 
 
 def drop_empty_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,7 +449,8 @@ def registry_jdbc_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream(spark: SparkSession, folder: str, name: str = "registro") -> DataFrame:
     schema = _extract(spark, folder, name).schema
-    return streaming.read_landing(spark, folder, schema, glob=f"{name}.parquet")
+    # As a pattern, the path may be a folder of part files or a single file.
+    return streaming.read_landing(spark, table_path(folder, f"{{{name}}}"), schema)
 
 
 def registry_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

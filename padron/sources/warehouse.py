@@ -29,7 +29,7 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str,
                 columns: Sequence[str] | None = None) -> None:
     """Write ``df`` as table ``name`` of ``folder`` (mode 'append' or 'overwrite')."""
     out = df.select(*columns) if columns else df
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     parts = PARTITION_COLUMNS.get(name)
     if parts:
         writer = writer.partitionBy(*parts)
@@ -38,7 +38,8 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str,
 
 def fingerprint(df: DataFrame) -> tuple[int, int]:
     """(rows, order-independent content hash) of a table, in one aggregate."""
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    # The hash skips nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"`{c}`").isNull() for c in df.columns])
     r = df.agg(F.count(F.lit(1)).alias("n"),
                F.coalesce(F.sum(row_hash.cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
     return int(r["n"]), int(r["h"]) % (1 << 63)
@@ -51,7 +52,9 @@ def _marker_path(folder: str, name: str) -> str:
 def read_marker(spark: SparkSession, folder: str, name: str) -> tuple[int, int] | None:
     try:
         r = spark.read.parquet(_marker_path(folder, name)).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return (int(r["rows"]), int(r["content_hash"])) if r else None
 
@@ -82,6 +85,8 @@ def resumable_load(tables: Mapping[str, DataFrame], folder: str, order: Sequence
         fp = fingerprint(df)
         if read_marker(spark, folder, name) == fp:
             continue
+        # No build has this fingerprint: a stop while writing leaves the table marked as unfinished.
+        write_marker(spark, folder, name, (-1, -1))
         write_table(df, folder, name, "overwrite")
         write_marker(spark, folder, name, fp)
         written.append(name)

@@ -34,13 +34,14 @@ SCHOOL_COLUMNS = ("cod_amie", "src_line", "anio_lectivo", "nombre_institucion",
                   "nivel_educacion", "provincia", "canton", "parroquia")
 
 
-def read_landing(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """The extract files of ``folder`` (those matching ``glob``) as a stream."""
+def read_landing(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int = 1000) -> DataFrame:
+    """The extract files at ``path``, a folder or one file, as a stream.
+
+    A path pattern may match either; a plain path has to be a folder.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query) -> None:
@@ -79,7 +80,7 @@ def running_totals(stream: DataFrame, output: str, checkpoint: str) -> None:
         F.sum("total_docentes").alias("total_docentes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(output)
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -20,10 +20,10 @@ def test_ids_follow_key_order(spark, partitions):
     _check(number_rows(df, "k", "id", bucket_width=1024))
 
 
-def test_many_buckets_use_the_distributed_offsets(spark):
+def test_many_buckets(spark):
     keys = random.Random(3).sample(range(0, 1 << 40), 3000)
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    _check(number_rows(df, "k", "id", 5, bucket_width=16, max_local_buckets=8), start=5)
+    _check(number_rows(df, "k", "id", 5, bucket_width=16), start=5)
 
 
 def test_clumped_keys(spark):
