@@ -28,6 +28,7 @@ from padron.operators.constraints import duplicate_keys, orphan_references, text
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
 from padron.plans import registry as reg
+from padron.session import new_work_dir
 from padron.sources.tables import read_table, table_path
 from padron.sources.warehouse import append_tables, resumable_load, write_table
 
@@ -326,66 +327,93 @@ def new_facts(stored_fact: DataFrame, clean: DataFrame) -> DataFrame:
     return reg.fact_enrolment(newer, start=(r["i"] or 0) + 1)
 
 
-def incremental_append(spark: SparkSession, clean: DataFrame, stored: Mapping[str, DataFrame],
-                       target: str) -> DataFrame:
-    """Grow the ``stored`` warehouse with newer school years, writing it to ``target``.
+def incremental_append(spark: SparkSession, clean: DataFrame, target: str) -> DataFrame:
+    """Add newer school years to the warehouse at ``target``; returns the new facts.
 
-    ``target`` receives the merged dimensions and the stored plus new facts;
-    it must not be the folder ``stored`` is read from. Returns the new facts.
-    A rerun with ``target`` as the stored warehouse adds nothing.
+    Stored facts and locations stay untouched on disk; only new ones are
+    appended. The school table is rewritten with the newest attributes. All
+    is staged first, as the build reads what it changes. Facts go last, so a
+    rerun completes a stopped run, and one after a finished run adds nothing.
     """
+    stored = {t: read_table(spark, target, t) for t in reg.LOAD_ORDER}
+    stage = new_work_dir(spark, "new-years")
     locations = location_dim_merge(stored["dim_ubicacion"], clean)
-    built = _persist({
-        "dim_ubicacion": locations,
-        "dim_institucion": school_dim_upsert(stored["dim_institucion"], locations, clean),
-        "new_facts": new_facts(stored["fact_matricula"], clean),
-    })
-    write_table(built["dim_ubicacion"], target, "dim_ubicacion", "overwrite", reg.DIM_LOCATION_COLUMNS)
-    write_table(built["dim_institucion"], target, "dim_institucion", "overwrite", reg.DIM_INSTITUTION_COLUMNS)
-    write_table(stored["fact_matricula"].select(*reg.FACT_COLUMNS), target, "fact_matricula", "overwrite")
-    write_table(built["new_facts"], target, "fact_matricula", "append", reg.FACT_COLUMNS)
-    write_table(built["new_facts"], target, "appended_facts", "overwrite", reg.FACT_COLUMNS)
-    _unpersist(built)
-    return read_table(spark, target, "appended_facts").select(*reg.FACT_COLUMNS)
+    known = stored["dim_ubicacion"].select("id_ubicacion")
+    write_table(locations.join(known, "id_ubicacion", "left_anti"), stage, "dim_ubicacion", "overwrite")
+    write_table(school_dim_upsert(stored["dim_institucion"], locations, clean), stage, "dim_institucion", "overwrite")
+    write_table(new_facts(stored["fact_matricula"], clean), stage, "fact_matricula", "overwrite")
+    for name in reg.LOAD_ORDER:
+        mode = "overwrite" if name == "dim_institucion" else "append"
+        write_table(read_table(spark, stage, name), target, name, mode, TABLE_COLUMNS[name])
+    return read_table(spark, stage, "fact_matricula").select(*reg.FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- declared tables
+
+_TYPES = {"text": ("text", "string"), "int": ("integer", "int"), "ratio": ("decimal", "decimal(10,2)")}
+
+
+def create_tables(spark: SparkSession, stored: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Write the warehouse tables with their declared columns and describe them, one row per column.
+
+    Keys, references and lengths are declared, not enforced. The tables are
+    read back by their declared types. They are not partitioned, which
+    would turn an empty school year into null.
+    """
+    references = {(child, column): parent for child, column, parent, _ in reg.FOREIGN_KEYS}
+    parts = []
+    for table in reg.LOAD_ORDER:
+        spec = reg.WAREHOUSE_SPEC[table]
+        types = {c: "long" if c in ("id_ubicacion", "id_matricula") else _TYPES[kind][1] for c, kind, _ in spec}
+        path = table_path(target, table)
+        stored[table].select(*[F.col(c).cast(t) for c, t in types.items()]).write.mode("overwrite").parquet(path)
+        filled = spark.read.schema(", ".join(f"{c} {t}" for c, t in types.items())).parquet(path)
+        counts = filled.agg(*[F.count(c).alias(c) for c in types])
+        parts.append(counts.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(at).alias("position"), F.lit(c).alias("column_name"),
+                     F.lit(_TYPES[kind][0]).alias("data_type"), F.lit(length).cast("int").alias("max_length"),
+                     F.lit(at == 1).alias("is_key"),
+                     F.lit(references.get((table, c))).cast("string").alias("references_table"),
+                     F.col(c).alias("non_null"))
+            for at, (c, kind, length) in enumerate(spec, start=1)])).alias("c")).select("c.*"))
+    return parts[0].union(parts[1]).union(parts[2])
 
 
 # ---------------------------------------------------------------- JDBC
 
 
 def jdbc_load(spark: SparkSession, raw: DataFrame, url: str, properties: Mapping[str, str],
-              report: str) -> DataFrame:
-    """Checked build appended to a relational database over JDBC.
+              run: str) -> DataFrame:
+    """Quarantine bad records and append the build of the rest to a relational database.
 
-    Every check runs before any row is sent; a violation raises and sends
+    The quarantine and the violations found are written to the folder
+    ``run``. Every check runs before any row is sent; a violation raises and sends
     nothing. Tables are appended by column name, parents first. Each
     partition is inserted in one transaction, so a failed task leaves
-    nothing behind and its retry inserts the partition once; speculative
-    copies are not used for the writes. The target tables should declare
-    their keys, so that a task lost after its commit fails the retry
-    loudly instead of inserting twice.
+    nothing behind and its retry inserts the partition once. The target
+    tables must exist and declare their keys, so that a task lost after its
+    commit fails the retry loudly instead of inserting twice.
     """
-    clean = reg.clean_registry(raw, int_type="long")
-    built = _persist(reg.build_warehouse(clean, ratio_overflow="null"))
-    existing = {}
-    for t in reg.LOAD_ORDER:
-        try:
-            existing[t] = spark.read.jdbc(url, t, properties=dict(properties))
-        except Exception:
-            existing[t] = None
-    violations = build_violations(built, existing)
-    violations.write.mode("overwrite").parquet(report)
-    found = spark.read.parquet(report)
-    n = found.count()
-    if n:
+    def target(name: str) -> DataFrame:
+        return spark.read.jdbc(url, name, properties=dict(properties))
+
+    quarantined, kept = quarantine_build(raw)
+    write_table(quarantined, run, "quarantine", "overwrite")
+    built = _persist(reg.build_warehouse(kept))
+    try:
+        violations = build_violations(built, {t: target(t) for t in reg.LOAD_ORDER})
+        write_table(violations, run, "violations", "overwrite")
+        n = read_table(spark, run, "violations").count()
+        if n:
+            raise ValueError(f"{n} warehouse rule violations; nothing was sent (see {run})")
+        counts = []
+        for name in reg.LOAD_ORDER:
+            before = target(name).count()
+            built[name].select(*TABLE_COLUMNS[name]).write.mode("append").option(
+                "isolationLevel", "READ_COMMITTED").jdbc(url, name, properties=dict(properties))
+            counts.append((name, target(name).count() - before))
+    finally:
         _unpersist(built)
-        raise ValueError(f"{n} warehouse rule violations; nothing was sent (see {report})")
-    counts = []
-    for name in reg.LOAD_ORDER:
-        typed = _typed(built[name], name).select(*TABLE_COLUMNS[name])
-        typed.write.mode("append").option("isolationLevel", "READ_COMMITTED").jdbc(
-            url, name, properties=dict(properties))
-        counts.append((name, typed.count()))
-    _unpersist(built)
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 

@@ -8,19 +8,25 @@ under the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from padron.functions.ratios import guarded_ratio
 from padron.plans import audits, etl, reports
 from padron.streaming import registry as streaming
 from padron.plans import registry as reg
 from padron.operators import constraints, profiling
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
-from padron.session import configure_session, new_work_dir
+from padron.session import configure_session, lasting_work_dir, new_work_dir
 from padron.sources.extract import raw_scan as _raw_scan
 from padron.sources.extract import read_extract_parquet
 from padron.sources.tables import read_warehouse, table_path
+from padron.sources.warehouse import write_table
+
+log = logging.getLogger(__name__)
 
 
 def _extract(spark: SparkSession, folder: str, name: str = "registro") -> DataFrame:
@@ -84,8 +90,13 @@ def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per raw column: position, inferred type, non-null and missing counts."""
+    """Per raw column: position, inferred type, non-null and missing counts.
+
+    The extract's size and its first five records are logged.
+    """
     raw = _extract(spark, folder)
+    for row in [*table_shape(spark, folder).collect(), *head_rows(spark, folder).collect()]:
+        log.info("%s", row.asDict())
     return profiling.column_profile(raw, reg.data_columns(raw))
 
 
@@ -216,30 +227,28 @@ def approx_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports straight from the extract
 
 
-def _built(spark: SparkSession, folder: str):
+def _facts_and_schools(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """What the reports use of a build: facts without their ids, and schools with their own location columns.
+
+    A school's location is that of its newest record, so no location table is needed.
+    """
     clean = _clean(spark, folder)
-    locations = reg.dim_location(clean)
-    inst = reg.dim_institution(clean, locations)
-    # Reports never read the fact's surrogate key, so the fact is used
-    # without it; every other column is the built fact's.
-    return reg.fact_measures(clean), inst, locations
+    return reg.fact_measures(clean), reg.newest_records(clean)
 
 
 def teacher_load_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Students per teacher by province, built straight from the extract."""
-    return reports.teacher_load(*_built(spark, folder))
+    return reports.teacher_load(*_facts_and_schools(spark, folder))
 
 
 def gender_share_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Female share by education type, built straight from the extract."""
-    clean = _clean(spark, folder)
-    inst = reg.dim_institution(clean, reg.dim_location(clean))
-    return reports.gender_share(reg.fact_measures(clean), inst)
+    return reports.gender_share(*_facts_and_schools(spark, folder))
 
 
 def enrolment_trend_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Active schools and students per year in LOJA, built straight from the extract."""
-    return reports.enrolment_trend(*_built(spark, folder))
+    return reports.enrolment_trend(*_facts_and_schools(spark, folder))
 
 
 def teacher_load_as_reported(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +353,6 @@ def append_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def stored_ratio_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored facts whose ratio disagrees with the ratio rule on their own counts."""
     fact, _, _ = _stored(spark, folder)
-    from padron.functions.ratios import guarded_ratio
     expected = guarded_ratio("total_estudiantes", "total_docentes")
     return (fact.select("id_matricula", F.col("ratio_est_docente").alias("stored"), expected.alias("expected"))
             .where(~F.col("stored").eqNullSafe(F.col("expected"))))
@@ -385,7 +393,7 @@ def registry_etl_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Resumable load of the quarantine build; returns the finished fact table."""
     raw = _extract(spark, folder)
-    return etl.resumable_quarantine_load(spark, raw, f"{new_work_dir(spark, 'registry-resume')}/warehouse")
+    return etl.resumable_quarantine_load(spark, raw, f"{lasting_work_dir(spark, 'registry-resume', folder)}/warehouse")
 
 
 def registry_etl_two_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,20 +404,15 @@ def registry_etl_two_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return etl.two_extract_load(spark, main, annex, target)
 
 
-def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    fact, inst, loc = _stored(spark, folder)
-    return {"dim_ubicacion": loc, "dim_institucion": inst, "fact_matricula": fact}
-
-
 def location_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stored locations plus the registry's new ones."""
-    stored = _stored_tables(spark, folder)
+    stored = _tables(spark, folder)
     return etl.location_dim_merge(stored["dim_ubicacion"], _clean(spark, folder))
 
 
 def school_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Type-1 merge of the stored school dimension with the registry."""
-    stored = _stored_tables(spark, folder)
+    stored = _tables(spark, folder)
     clean = _clean(spark, folder)
     merged = etl.location_dim_merge(stored["dim_ubicacion"], clean)
     return etl.school_dim_upsert(stored["dim_institucion"], merged, clean)
@@ -417,31 +420,28 @@ def school_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """New school years appended to a copy of the stored warehouse; returns the new facts."""
-    stored = _stored_tables(spark, folder)
     target = f"{new_work_dir(spark, 'incremental-append')}/warehouse"
-    return etl.incremental_append(spark, _clean(spark, folder), stored, target)
+    for name, table in _tables(spark, folder).items():
+        write_table(table, target, name, "overwrite")
+    return etl.incremental_append(spark, _clean(spark, folder), target)
+
+
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared columns of the warehouse tables, created and filled with the stored rows."""
+    target = f"{new_work_dir(spark, 'warehouse-tables')}/warehouse"
+    return etl.create_tables(spark, _tables(spark, folder), target)
 
 
 JDBC_URL_SETTING = "spark.padron.jdbc.url"
 
 
 def registry_jdbc_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Checked build appended over JDBC to the database named by ``spark.padron.jdbc.url``.
-
-    Violations fail the job before any connection is made for writing; a
-    clean build without a configured database is an error too.
-    """
+    """Records that keep the warehouse rules, built and appended to the database at ``spark.padron.jdbc.url``."""
     raw = _extract(spark, folder)
     url = spark.conf.get(JDBC_URL_SETTING, None)
-    report = f"{new_work_dir(spark, 'registry-jdbc')}/violations.parquet"
     if url is None:
-        violations = etl.build_violations(
-            reg.build_warehouse(reg.clean_registry(raw, int_type="long"), ratio_overflow="null"))
-        n = violations.count()
-        if n:
-            raise ValueError(f"{n} warehouse rule violations; nothing was sent")
         raise ValueError(f"set {JDBC_URL_SETTING} to the target database")
-    return etl.jdbc_load(spark, raw, url, {}, report)
+    return etl.jdbc_load(spark, raw, url, {}, new_work_dir(spark, "registry-jdbc"))
 
 
 # ---------------------------------------------------------------- streaming
@@ -455,30 +455,33 @@ def _stream(spark: SparkSession, folder: str, name: str = "registro") -> DataFra
 
 def registry_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the extract into a fact folder partitioned by school year; returns what landed."""
-    run = new_work_dir(spark, "stream-ingest")
+    run = lasting_work_dir(spark, "stream-ingest", folder)
     streaming.ingest_facts(_stream(spark, folder), f"{run}/facts", f"{run}/checkpoint")
     return streaming.read_facts(spark, f"{run}/facts")
 
 
 def stream_enrolment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed totals per school year and reported province."""
-    run = new_work_dir(spark, "stream-totals")
+    run = lasting_work_dir(spark, "stream-totals", folder)
     streaming.running_totals(_stream(spark, folder), f"{run}/totals", f"{run}/checkpoint")
     return streaming.read_totals(spark, f"{run}/totals")
 
 
 def stream_school_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed type-1 school table: each school's newest record."""
-    run = new_work_dir(spark, "stream-schools")
-    streaming.school_upserts(_stream(spark, folder), f"{run}/changes", f"{run}/checkpoint")
-    return streaming.read_schools(spark, f"{run}/changes")
+    run = lasting_work_dir(spark, "stream-schools", folder)
+    streaming.school_upserts(_stream(spark, folder), f"{run}/schools", f"{run}/checkpoint")
+    return streaming.read_schools(spark, f"{run}/schools")
 
 
 def extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """School-years in both extracts and how their totals differ."""
-    _, main = etl.quarantine_build(_extract(spark, folder, "registro"), rules="numbers")
-    _, annex = etl.quarantine_build(_extract(spark, folder, "registro_anexo"), rules="numbers")
-    return audits.extract_reconciliation(main, annex)
+    """School-years in both extracts and how their totals differ.
+
+    Supplementary records without proper numbers are written to a quarantine table of the run.
+    """
+    set_aside, annex = etl.quarantine_build(_extract(spark, folder, "registro_anexo"), rules="numbers")
+    write_table(set_aside, new_work_dir(spark, "reconciliation"), "quarantine", "overwrite")
+    return audits.extract_reconciliation(_clean(spark, folder), annex)
 
 
 # Reference SQL for the checks of the stored warehouse, runnable in DuckDB

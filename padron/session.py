@@ -14,6 +14,7 @@ Two things every job needs from its session:
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -22,6 +23,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
+    # School years are text, also where a folder name holds nothing but digits.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -68,6 +71,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return _join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_work_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The same folder for every run of one job over ``source``, so that a later run goes on with an earlier one.
+
+    Spark adds a folder of each application's own to the checkpoint folder, so
+    this one lies beside it, in the folder that ``spark.checkpoint.dir`` names.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return _join(root, f"{purpose}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

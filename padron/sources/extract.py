@@ -14,9 +14,12 @@ those columns; ``read_extract_csv`` scans the delimited files themselves.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +27,11 @@ from padron.functions.missing import MISSING_TOKENS
 from padron.operators.rows import nullify_tokens
 from padron.sources.tables import read_table
 
-POSITION_COLUMNS = ("src_line", "source_file")
-_SPARE = "__spare_field"
+SOURCE_FILE = "source_file"
+POSITION_COLUMNS = ("src_line", SOURCE_FILE)
+_ODD_RECORD = "__odd_record"
+#: A UTF-8 byte-order mark read as Latin-1.
+_ORDER_MARK = "ï»¿"
 
 
 def read_extract_parquet(spark: SparkSession, folder: str, name: str = "registro") -> DataFrame:
@@ -39,49 +45,78 @@ def raw_scan(raw: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     return nullify_tokens(raw, data, tokens)
 
 
+def _same_headers(reader: DataFrameReader, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files by their header line; only the first line of each file is read."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for uri in sorted(reader.csv(paths).inputFiles()):
+        file = unquote(uri)
+        groups.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    return groups
+
+
+def _unmarked(column: str, names: set[str]) -> str:
+    """The column's name without a byte-order mark, if other files have it so."""
+    plain = column.removeprefix(_ORDER_MARK)
+    return plain if plain in names else column
+
+
+def _too_long(record: Column, sep: str, fields: int) -> Column:
+    """Whether a record as written has more than ``fields`` fields; separators inside quotes do not count."""
+    mark = re.escape(sep)
+    unquoted = F.regexp_replace(record, f'(^|{mark})"(?:[^"]|"")*"', "$1")
+    return F.size(F.split(unquoted, mark)) > fields
+
+
 def read_extract_csv(spark: SparkSession, paths: str | Sequence[str], *, sep: str = ";",
                      encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
     """Scan delimited extract files: header line, text values, file order kept.
 
     Dialect: ``sep`` separator, doubled quotes inside quoted fields, short
-    records padded with nulls. A record with more fields than the header fails
-    the job (Spark would otherwise cut it silently), as does a missing file.
-    ``multi_line`` allows newlines inside quotes but stops a file from being
-    split across tasks, so it is off by default.
-
-    File order: records are numbered by (file, split start, position in the
-    split). Each split is one bucket of the gap-free numbering, so only one
-    small row per split reaches the driver.
+    records padded with nulls. A record with more fields than its file's header
+    fails the job, as does a missing file. Files may order their columns
+    differently or lack some: columns are combined by name, and absent ones
+    are null. ``multi_line`` allows newlines inside quotes but stops a file from
+    being split across tasks, so it is off by default.
+
+    File order: records are numbered by (file, split start, position in the split).
     """
-    path_list = [paths] if isinstance(paths, str) else list(paths)
     reader = (spark.read.option("sep", sep).option("header", True).option("encoding", encoding)
               .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
-              .option("mode", "PERMISSIVE"))
-    header = reader.csv(path_list).columns
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, _SPARE]])
-    scanned = (reader.schema(schema).option("enforceSchema", True).csv(path_list)
-               .select("*", F.col("_metadata.file_path").alias("__file"),
-                       F.col("_metadata.file_block_start").alias("__block"),
-                       F.monotonically_increasing_id().alias("__seq")))
-    checked = scanned.where(F.when(F.col(_SPARE).isNotNull(),
-                                   F.raise_error(F.lit("record with more fields than the header")))
-                            .otherwise(F.lit(True)))
-    ranked = checked.withColumn("__file_key", F.col("__file"))
-    numbered = _number_in_splits(ranked)
-    return numbered.select(
-        F.col("src_line"), F.col("__file").alias("source_file"),
-        *[F.col(f"`{c}`") for c in header])
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _ODD_RECORD)
+              # With pruned columns, the parser would not see that a record is too long.
+              .option("columnPruning", False))
+    scans = []
+    groups = _same_headers(reader, [paths] if isinstance(paths, str) else list(paths))
+    names = {c for header in groups for c in header}
+    for header, files in groups.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, _ODD_RECORD]])
+        odd = F.col(_ODD_RECORD)
+        # Spark refuses to read the odd records alone, so the check names a data column too.
+        record = F.coalesce(odd, F.col(f"`{header[0]}`"))
+        checked = reader.schema(schema).csv(files).where(
+            F.when(odd.isNotNull() & _too_long(record, sep, len(header)),
+                   F.raise_error(F.lit("record with more fields than the header")))
+            .otherwise(F.lit(True)))
+        scans.append(checked.select(F.col("_metadata.file_path").alias(SOURCE_FILE),
+                                    F.col("_metadata.file_block_start").alias("__block"),
+                                    F.monotonically_increasing_id().alias("__seq"),
+                                    *[F.col(f"`{c}`").alias(_unmarked(c, names)) for c in header]))
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+    data = [F.col(f"`{c}`") for c in whole.columns[3:]]
+    return _number_in_splits(whole).select("src_line", SOURCE_FILE, *data)
 
 
 def _number_in_splits(df: DataFrame) -> DataFrame:
-    counts = df.groupBy("__file_key", "__block").agg(F.count(F.lit(1)).alias("__rows"))
-    splits = sorted((r[0], r[1], r[2]) for r in counts.collect())
-    offsets, running = [], 0
-    for key, block, rows in splits:
-        offsets.append((key, block, running))
-        running += rows
-    spark = df.sparkSession
-    table = spark.createDataFrame(offsets, "__file_key string, __block long, __offset long")
-    rank = F.row_number().over(Window.partitionBy("__file_key", "__block").orderBy("__seq"))
-    return (df.join(F.broadcast(table), ["__file_key", "__block"])
-            .withColumn("src_line", (F.col("__offset") + rank).cast("long")))
+    """Add ``src_line``: counts of the splits before, and the place in the own split."""
+    def before(window):
+        return F.coalesce(F.sum("__rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    splits = df.groupBy(SOURCE_FILE, "__block").agg(F.count(F.lit(1)).alias("__rows"))
+    # One row per file reaches the running sum over files.
+    files = splits.groupBy(SOURCE_FILE).agg(F.sum("__rows").alias("__rows")).select(
+        SOURCE_FILE, before(Window.orderBy(SOURCE_FILE)).alias("__files_before"))
+    offsets = (splits.withColumn("__splits_before", before(Window.partitionBy(SOURCE_FILE).orderBy("__block")))
+               .join(files, SOURCE_FILE)
+               .select(SOURCE_FILE, "__block", (F.col("__files_before") + F.col("__splits_before")).alias("__offset")))
+    rank = F.row_number().over(Window.partitionBy(SOURCE_FILE, "__block").orderBy("__seq"))
+    return df.join(offsets, [SOURCE_FILE, "__block"]).withColumn("src_line", (F.col("__offset") + rank).cast("long"))

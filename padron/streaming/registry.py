@@ -10,9 +10,9 @@ checkpoint folder, so a stop and restart neither loses nor repeats a record:
   reported province, kept in the state store and rewritten whole each batch
   (the result has one row per year and province);
 * ``school_upserts``    the newest record per school, kept in the state
-  store; each batch writes only the schools it changed, under its batch id,
-  so a replayed batch rewrites the same files. The current school table is
-  the newest change per school.
+  store; each batch merges the schools it changed into the school table. The
+  table has two slots: a batch reads the one left by the batch before it and
+  rewrites the other, so a batch that stops half-way can run again.
 
 Runs use ``availableNow``: everything that has landed is processed, in as
 many batches as the file limit asks for, and the query stops.
@@ -100,14 +100,17 @@ def _newest_key():
 
 
 def school_upserts(stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Keep each school's newest record; write the schools each batch changes."""
+    """Keep each school's newest record; merge what each batch changes into the table at ``output``."""
     clean = clean_stream(stream).where(F.col("cod_amie").isNotNull())
     newest = clean.groupBy("cod_amie").agg(
         F.max(F.struct(*_newest_key(), *[F.col(c) for c in SCHOOL_COLUMNS if c != "cod_amie"])).alias("r"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("cod_amie", *[F.col(f"r.{c}").alias(c) for c in SCHOOL_COLUMNS if c != "cod_amie"])
-        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        if batch_id:
+            before = batch.sparkSession.read.parquet(f"{output}/slot={(batch_id - 1) % 2}").select(*SCHOOL_COLUMNS)
+            rows = before.join(rows.select("cod_amie"), "cod_amie", "left_anti").select(*SCHOOL_COLUMNS).union(rows)
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/slot={batch_id % 2}")
 
     query = (newest.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -115,12 +118,12 @@ def school_upserts(stream: DataFrame, output: str, checkpoint: str) -> None:
 
 
 def read_schools(spark: SparkSession, output: str) -> DataFrame:
-    """The current school table: each school's newest change."""
+    """The school table as the last finished batch left it."""
     try:
-        changes = spark.read.parquet(output)
-    except AnalysisException:
+        slots = spark.read.parquet(output)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         schema = ", ".join(f"{c} {'bigint' if c == 'src_line' else 'string'}" for c in SCHOOL_COLUMNS)
         return spark.createDataFrame([], schema)
-    key = F.struct(*_newest_key(), *[F.col(c) for c in SCHOOL_COLUMNS if c != "cod_amie"])
-    return (changes.groupBy("cod_amie").agg(F.max(key).alias("r"))
-            .select("cod_amie", *[F.col(f"r.{c}").alias(c) for c in SCHOOL_COLUMNS if c != "cod_amie"]))
+    return slots.where(F.col("batch_id") == slots.agg(F.max("batch_id")).first()[0]).select(*SCHOOL_COLUMNS)
