@@ -341,11 +341,13 @@ def incremental_append(spark: SparkSession, clean: DataFrame, target: str) -> Da
     known = stored["dim_ubicacion"].select("id_ubicacion")
     write_table(locations.join(known, "id_ubicacion", "left_anti"), stage, "dim_ubicacion", "overwrite")
     write_table(school_dim_upsert(stored["dim_institucion"], locations, clean), stage, "dim_institucion", "overwrite")
-    write_table(new_facts(stored["fact_matricula"], clean), stage, "fact_matricula", "overwrite")
-    for name in reg.LOAD_ORDER:
-        mode = "overwrite" if name == "dim_institucion" else "append"
-        write_table(read_table(spark, stage, name), target, name, mode, TABLE_COLUMNS[name])
-    return read_table(spark, stage, "fact_matricula").select(*reg.FACT_COLUMNS)
+    # Under a name without partitions, a table of no rows can be read again.
+    write_table(new_facts(stored["fact_matricula"], clean), stage, "new_facts", "overwrite")
+    for name, staged, mode in (("dim_ubicacion", "dim_ubicacion", "append"),
+                               ("dim_institucion", "dim_institucion", "overwrite"),
+                               ("fact_matricula", "new_facts", "append")):
+        write_table(read_table(spark, stage, staged), target, name, mode, TABLE_COLUMNS[name])
+    return read_table(spark, stage, "new_facts").select(*reg.FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- declared tables
