@@ -29,7 +29,7 @@ LOG_CELLS = 28
 COMMON = 8
 _LOG_COMMON_CELLS = 3
 _LOG_SLICE = 21
-_FLUSH = 4_000_000
+_FLUSH = 1_000_000
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SLICE_SCHEMA = pa.schema([("slice", pa.int32()), ("n", pa.int32()), ("gaps", pa.binary()), ("twice", pa.binary())])
 
