@@ -103,9 +103,10 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             own[cells] = np.minimum(own[cells] + twice + 1, COMMON)
     for s, own in counts.items():
         common = (own >= COMMON).reshape(-1, 1 << _LOG_COMMON_CELLS).any(axis=1)
+        bits, common = (codec.compress(np.packbits(c).tobytes(), asbytes=True) for c in (own >= 2, common))
         yield pa.RecordBatch.from_pydict({
-            "slice": pa.array([s], pa.int32()), "bits": pa.array([np.packbits(own >= 2).tobytes()], pa.binary()),
-            "common": pa.array([np.packbits(common).tobytes()], pa.binary())})
+            "slice": pa.array([s], pa.int32()), "bits": pa.array([bits], pa.binary()),
+            "common": pa.array([common], pa.binary())})
 
 
 def repeat_sketch(rows: DataFrame, hashes: Hashes) -> Broadcast:
@@ -118,9 +119,11 @@ def repeat_sketch(rows: DataFrame, hashes: Hashes) -> Broadcast:
     merged = parts.repartition("slice").mapInArrow(_merge_slices, "slice int, bits binary, common binary")
     bits = np.zeros(ROWS << LOG_CELLS >> 3, dtype=np.uint8)
     common = np.zeros(len(bits) >> _LOG_COMMON_CELLS, dtype=np.uint8)
-    for batch in merged.toArrow().to_batches():  # one row per slice, 68 MB in all
+    codec = pa.Codec("zstd")
+    for batch in merged.toArrow().to_batches():  # one compressed row per slice, 72 MB at most in all
         for s, *parts in zip(*batch.columns):
             for whole, part in zip((bits, common), parts):
-                own, s_at = np.frombuffer(part.as_buffer(), dtype=np.uint8), s.as_py()
-                whole[s_at * len(own):(s_at + 1) * len(own)] = own
+                size = len(whole) // (ROWS << LOG_CELLS >> _LOG_SLICE)
+                own = codec.decompress(part.as_buffer(), size)
+                whole[s.as_py() * size:(s.as_py() + 1) * size] = np.frombuffer(own, dtype=np.uint8)
     return rows.sparkSession.sparkContext.broadcast((bits, common))
