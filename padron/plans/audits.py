@@ -165,19 +165,17 @@ def extract_file_audit(raw: DataFrame) -> DataFrame:
     all_records = raw.groupBy(reg.SOURCE_FILE).agg(F.count(F.lit(1)).alias("records"))
     clean = reg.clean_registry(raw)
     data = _clean_data_columns(clean)
-    kept = clean.groupBy(reg.SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("kept"), F.count_distinct(SCHOOL).alias("schools"),
-        F.min(YEAR).alias("first_year"), F.max(YEAR).alias("last_year"))
     # Copies of a record collapse per file first, so a group of identical
     # records is at most one row per file when the earliest copy is found.
     per_file = clean.groupBy(*data, reg.SOURCE_FILE).agg(
         F.count(F.lit(1)).alias("copies"), F.min(reg.POSITION).alias("first_here"))
     earliest = F.min("first_here").over(Window.partitionBy(*data))
-    repeats = (per_file.withColumn("__earliest", earliest)
-               .groupBy(reg.SOURCE_FILE)
-               .agg(F.sum(F.col("copies") - F.when(F.col("first_here") == F.col("__earliest"), 1)
-                          .otherwise(0)).alias("repeated_records")))
-    return (all_records.join(kept, reg.SOURCE_FILE, "left").join(repeats, reg.SOURCE_FILE, "left")
+    original = F.when(F.col("first_here") == F.col("__earliest"), 1).otherwise(0)
+    kept = per_file.withColumn("__earliest", earliest).groupBy(reg.SOURCE_FILE).agg(
+        F.sum("copies").alias("kept"), F.count_distinct(SCHOOL).alias("schools"),
+        F.min(YEAR).alias("first_year"), F.max(YEAR).alias("last_year"),
+        F.sum(F.col("copies") - original).alias("repeated_records"))
+    return (all_records.join(kept, reg.SOURCE_FILE, "left")
             .select(reg.SOURCE_FILE, "records",
                     (F.col("records") - F.coalesce("kept", F.lit(0))).alias("empty_records"),
                     F.coalesce("schools", F.lit(0)).alias("schools"), "first_year", "last_year",

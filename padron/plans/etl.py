@@ -246,6 +246,10 @@ def resumable_quarantine_load(spark: SparkSession, raw: DataFrame, target: str)
 # ---------------------------------------------------------------- two extracts
 
 
+#: Added to positions of the second extract, so that they follow all of the first.
+_SECOND = 1 << 62
+
+
 def two_extract_build(main: DataFrame, annex: DataFrame,
                       names: tuple[str, str] = ("registro", "registro_anexo")) -> dict[str, DataFrame]:
     """Both extracts cleaned (numeric faults quarantined) and built as one warehouse.
@@ -257,36 +261,25 @@ def two_extract_build(main: DataFrame, annex: DataFrame,
     """
     q_main, k_main = quarantine_build(main, rules="numbers")
     q_annex, k_annex = quarantine_build(annex, rules="numbers")
-    k_main = k_main.persist(StorageLevel.MEMORY_AND_DISK)
-    n_main = k_main.count()
-    f_main = number_rows(reg.fact_measures(k_main).withColumn("extract", F.lit(names[0])),
-                         reg.POSITION, "id_matricula", 1)
-    f_annex = number_rows(reg.fact_measures(k_annex).withColumn("extract", F.lit(names[1])),
-                          reg.POSITION, "id_matricula", n_main + 1)
-    facts = f_main.unionByName(f_annex)
-    # The union's order is its fact id: dimensions number by first id.
-    ordered = (k_main.join(f_main.select(reg.POSITION, "id_matricula"), reg.POSITION)
-               .unionByName(k_annex.join(f_annex.select(reg.POSITION, "id_matricula"), reg.POSITION))
-               .withColumn(reg.POSITION, F.col("id_matricula")).drop("id_matricula"))
-    locations = reg.dim_location(ordered)
-    schools = reg.dim_institution(ordered, locations)
+    both = k_main.unionByName(k_annex.withColumn(reg.POSITION, F.col(reg.POSITION) + F.lit(_SECOND)))
+    extract = F.when(F.col(reg.POSITION) < F.lit(_SECOND), names[0]).otherwise(names[1])
+    facts = number_rows(reg.fact_measures(both), reg.POSITION, "id_matricula").withColumn("extract", extract)
+    locations = reg.dim_location(both)
     quarantined = (q_main.withColumn("extract", F.lit(names[0]))
                    .unionByName(q_annex.withColumn("extract", F.lit(names[1]))))
-    return {"dim_ubicacion": locations, "dim_institucion": schools,
+    return {"dim_ubicacion": locations, "dim_institucion": reg.dim_institution(both, locations),
             "fact_matricula": facts, "quarantine": quarantined}
 
 
 def two_extract_load(spark: SparkSession, main: DataFrame, annex: DataFrame, target: str) -> DataFrame:
     """Load both extracts into one warehouse at ``target``; returns the facts with their extract."""
     built = _persist(two_extract_build(main, annex))
+    columns = {**TABLE_COLUMNS, "fact_matricula": (*reg.FACT_COLUMNS, "extract")}
     write_table(built["quarantine"], target, "quarantine", "overwrite")
     for name in reg.LOAD_ORDER:
-        write_table(built[name], target, name, "overwrite", TABLE_COLUMNS[name])
-    write_table(built["fact_matricula"].select("id_matricula", "extract"), target, "fact_extract", "overwrite")
+        write_table(built[name], target, name, "overwrite", columns[name])
     _unpersist(built)
-    fact = read_table(spark, target, "fact_matricula")
-    origin = read_table(spark, target, "fact_extract")
-    return fact.join(origin, "id_matricula").select(
+    return read_table(spark, target, "fact_matricula").select(
         "id_matricula", "extract", *[c for c in reg.FACT_COLUMNS if c != "id_matricula"])
 
 

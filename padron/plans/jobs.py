@@ -336,18 +336,16 @@ def check_column_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of a new build from the extract that already exist in the stored tables."""
-    stored = _tables(spark, folder)
-    built = reg.build_warehouse(_clean(spark, folder))
-    parts = []
-    for table, key in reg.PRIMARY_KEYS.items():
-        new_keys = built[table].select(F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-        old_keys = stored[table].select(F.col(key).alias("k")).distinct()
-        parts.append(new_keys.join(old_keys, "k", "left_semi")
-                     .select(F.lit(table).alias("table_name"), F.col("k").cast("string").alias("key_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored, clean = _tables(spark, folder), _clean(spark, folder)
+    schools = clean.select("cod_amie").where(F.col("cod_amie").isNotNull()).distinct()
+    conflicts = {"dim_institucion": stored["dim_institucion"].join(schools, "cod_amie", "left_semi")}
+    # Built ids run from 1 to the number of rows, so no built row is needed to compare them.
+    for table, rows in (("dim_ubicacion", reg.distinct_locations(clean)), ("fact_matricula", clean)):
+        last = rows.agg(F.count(F.lit(1))).scalar()
+        conflicts[table] = stored[table].where(F.col(reg.PRIMARY_KEYS[table]).between(F.lit(1), last))
+    parts = [rows.select(F.lit(table).alias("table_name"), F.col(reg.PRIMARY_KEYS[table]).cast("string").alias("key_value"))
+             .distinct() for table, rows in conflicts.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def stored_ratio_audit(spark: SparkSession, folder: str) -> DataFrame:
