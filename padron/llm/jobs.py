@@ -21,12 +21,15 @@ from padron.llm.decontamination import find_test_passages
 from padron.llm.jaccard_join import similar_documents
 from padron.llm.line_dedup import remove_shared_lines
 from padron.llm.sentencepiece_codec import PieceTransducer, decode_ids, encode_texts, load_model
+from padron.llm.sharding import record_key, shard_of, text_bytes, with_slots, write_shards
 from padron.llm.substring_dedup import remove_repeated_windows
 from padron.llm.token_counts import count_tokens
 from padron.llm.vector_search import nearest_vectors
+from padron.session import new_work_dir
 from padron.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+SHARDS = 24
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -101,3 +104,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word-piece tokens of every document."""
     return count_tokens(read_table(spark, folder, "documents"), piece_model().ids)
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in a shuffled corpus, and its shard if there were one more."""
+    written = write_shards(read_table(spark, folder, "documents"), new_work_dir(spark, "shards"), SHARDS)
+    placed = with_slots(written.select("shard", "bucket", "place", "record.doc_id", "record.text"))
+    return placed.select(
+        "doc_id", text_bytes("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        shard_of(record_key("doc_id", "text", 0), SHARDS + 1).alias("grown_shard"))

@@ -7,17 +7,17 @@ text is too short or too mixed to tell and ``lang`` is left null.
 
 Whole texts are compressed, in pieces no longer than ``PIECE``, so that the
 dictionary helps the end of a long text as much as its beginning. Dictionaries
-are built from a bounded sample: ``SAMPLE_TEXTS`` labelled texts of each
-language, ``SAMPLE_CHARS`` characters of each.
+are built from a bounded sample: a stretch of ``SAMPLE_CHARS`` characters, at a
+place chosen by hash, from each of ``SAMPLE_TEXTS`` labelled texts a language.
 
 Input with odd rows: a null text, or one without a letter, is ``und`` with
 score 0; rows without a language teach nothing; equal sizes go to the language
-first in the alphabet. No labelled row at all makes every text ``und``.
+first in the alphabet. No labelled row at all makes every text ``und``. Rows that
+repeat an id are separate documents; other columns are ignored.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,13 +33,14 @@ LEVEL, SHORTEST_MATCH = 6, 3
 #: Least saving over the runner-up, as a share of its size.
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_samples(labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
                      texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """Sample text of each language: the start of ``texts`` texts, chosen by hash."""
-    pairs = labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars).alias("text"))
+    """Sample text of each language: a stretch of each of ``texts`` texts, both chosen by hash."""
+    stretches = F.greatest(F.lit(1), F.ceil(F.length(text_col) / chars))
+    start = (F.pmod(F.xxhash64(text_col), stretches) * chars + 1).cast("int")
+    pairs = labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, start, F.lit(chars)).alias("text"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     chosen = pairs.where("lang is not null and text is not null").withColumn("nth", order).where(F.col("nth") <= texts)
     samples: dict[str, list[str]] = {}
@@ -62,7 +63,7 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """(nearest language, share of the runner-up's size that it saves)."""
-        if not text or not self.coders or not _LETTER.search(text):
+        if not text or not self.coders or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         text = text.lower()
         pieces = [text[i:i + PIECE].encode() for i in range(0, len(text), PIECE)]

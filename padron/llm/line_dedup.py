@@ -27,12 +27,22 @@ MIN_SITES = 5
 #: 2^8 registers: a relative error of 6.5 % (one standard deviation).
 LOG_REGISTERS = 8
 _ERRORS = 4
+_BLANKS = " \t\x0b\f\r"
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _without(text: Column, gone: Column) -> Column:
+    """The text without the lines at some places, in time proportional to its lines."""
+    split = F.struct(_lines(text).alias("lines"), F.array_except(
+        F.sequence(F.lit(0), F.size(_lines(text)) - 1), gone).alias("kept"))
+    # The one-element array lets both lists be computed once for all lines.
+    return F.transform(F.array(split), lambda s: F.array_join(
+        F.transform(s["kept"], lambda at: F.get(s["lines"], at)), "\n"))[0]
+
+
 def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, *, id_col: str = "doc_id",
                         text_col: str = "text", site_col: str = "source",
                         carry: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +53,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, *, id_col:
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     lines = (texts.where("doc_id is not null")
              .select("doc_id", "text_key", "site", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-             .withColumn("line", F.trim(F.regexp_replace("line", "^\\s+|\\s+$", ""))).where("line != ''")
+             .withColumn("line", F.btrim("line", F.lit(_BLANKS))).where("line != ''")
              .select("doc_id", "text_key", "site", "at", F.xxhash64("line").alias("line"),
                      F.hash("line").alias("check")))
     spread = lines.groupBy("line", "check").agg(
@@ -61,9 +71,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, *, id_col:
         exact.select("line", "check", "keeper"))
     gone = (lines.join(shared, ["line", "check"]).where("doc_id != keeper")
             .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("gone")))
-    kept = F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains("gone", at))
     return texts.join(gone, ["doc_id", "text_key"], "left").select(
         "doc_id", F.coalesce(F.size(_lines(F.col("text"))), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone"))).alias("text"),
         *[F.col("carried")[c].alias(c) for c in carry])

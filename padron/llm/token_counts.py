@@ -10,7 +10,8 @@ A word is one token of its own kind when its pieces cannot spell it. Words are
 separated by ASCII white space; each starts with ``mark``, which the pieces
 that may begin a word carry too.
 
-Input with odd rows: null and empty texts have no words and no tokens.
+Input with odd rows: null and empty texts have no words and no tokens. Rows that
+repeat an id are separate documents; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-_KNOWN_WORDS = 1_000_000
+#: Words that a task remembers, and the bytes from which a word is not remembered.
+_KNOWN_WORDS = 300_000
+_LONG = 64
 
 
 class PieceCounter:
@@ -81,9 +84,11 @@ class _WordCounts(dict):
         self.counter, self.mark = counter, mark
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        self[word] = n = self.counter.count(self.mark + word.decode())
+        n = self.counter.count(self.mark + word.decode())
+        if len(word) < _LONG:
+            if len(self) >= _KNOWN_WORDS:
+                self.clear()
+            self[word] = n
         return n
 
 

@@ -6,7 +6,7 @@ then judged by the intervals that hold at its fetch time (an as-of join), so a
 site that was listed later, or no longer, does not lose its pages.
 
 A key is a host, which also covers its subdomains, or a host with the start of
-a path, cut at slashes. Intervals are split at the borders of fixed time steps
+a path, cut at slashes. Case matters in paths, not in hosts. Intervals are split at the borders of fixed time steps
 and joined on (key, step): a key that changes often, or a host with very many
 captures, is spread over its steps, and Spark may split each further.
 
@@ -44,10 +44,15 @@ def url_keys(url: Column) -> Column:
     return F.when(host.isNotNull(), F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))))
 
 
+def _entry_key(key: Column) -> Column:
+    host = F.substring_index(key, "/", 1)
+    return F.concat(F.lower(host), F.substring(key, F.length(host) + 1, F.length(key)))
+
+
 def listed_intervals(entries: DataFrame) -> DataFrame:
     """(list, key, since, until) from dated entries (list, key, at, added); ``until`` is null while listed."""
     moments = (entries.where("key is not null and at is not null and added is not null")
-               .groupBy("list", F.lower("key").alias("key"), "at").agg(F.min("added").alias("added")))
+               .groupBy("list", _entry_key(F.col("key")).alias("key"), "at").agg(F.min("added").alias("added")))
     order = Window.partitionBy("list", "key").orderBy("at")
     changes = moments.withColumn("before", F.lag("added", 1, False).over(order)).where("added != before")
     return (changes.withColumn("until", F.lead("at").over(order)).where("added")

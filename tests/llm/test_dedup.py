@@ -93,6 +93,19 @@ def test_shared_lines(spark):
     assert found[20] == (None, 0) and found[21] == ("", 0) and found[None] == (menu, 0) and found[24] == ("few", 0)
 
 
+def test_long_texts_of_shared_lines(spark):
+    """Equal to a plain version; a line of blanks and 100,000 lines each cost time in proportion."""
+    many = "\n".join(f"line {k % 50_000}" for k in range(100_000))
+    rows = [(i, many if i % 2 else f"a{' ' * 1_000_000}b\n{i}", f"s{i}") for i in range(12)]
+    holders = defaultdict(set)
+    for i, text, _ in rows:
+        for line in text.split("\n"):
+            holders[line].add(i)
+    found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: "\n".join(
+        line for line in text.split("\n") if len(holders[line]) < 5 or min(holders[line]) == i) for i, text, _ in rows}
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_windows, similar_documents, remove_shared_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []

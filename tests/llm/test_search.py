@@ -62,13 +62,14 @@ def test_lists_hold_at_fetch_time(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     entries = [("spam", "Bad.example", day(10), True), ("spam", "bad.example", day(100), False), ("spam", "bad.example", day(200), True),
                ("adult", "ok.example/x/y", day(0), True), ("adult", "tie.example", day(5), True), ("adult", "tie.example", day(5), False),
-               ("spam", None, day(1), True), ("spam", "bad.example", None, True)]
+               ("adult", "OK.example/Spam", day(0), True), ("spam", None, day(1), True), ("spam", "bad.example", None, True)]
     pages = [(1, "https://www.BAD.example:80/a", day(9)), (2, "http://u@bad.example/a?q", day(10)), (3, "http://a.b.bad.example", day(99)),
              (4, "http://bad.example/", day(100)), (5, "http://bad.example/", day(500)), (6, "http://ok.example/x/y/z#f", day(3)),
              (7, "http://ok.example/x/yy", day(3)), (8, "http://tie.example", day(9)), (9, None, day(9)), (10, "http://bad.example", None),
-             (11, "notbad.example", day(50)), (12, "http://notbad.example", day(50))]
+             (11, "notbad.example", day(50)), (12, "http://notbad.example", day(50)),
+             (13, "http://ok.example/Spam/a", day(3)), (14, "http://ok.example/spam/a", day(3))]
     found = match_url_lists(spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp"),
                             spark.createDataFrame(entries, "list string, key string, at timestamp, added boolean"))
     got = {r.page_id: r.lists for r in found.collect()}
     assert len(got) == len(pages)
-    assert {k: v for k, v in got.items() if v} == {2: ["spam"], 3: ["spam"], 5: ["spam"], 6: ["adult"]}
+    assert {k: v for k, v in got.items() if v} == {2: ["spam"], 3: ["spam"], 5: ["spam"], 6: ["adult"], 13: ["adult"]}

@@ -25,6 +25,15 @@ def test_encoding_equals_sentencepiece():
         assert ours.encode(text).tolist() == theirs.encode(text)
 
 
+def test_words_are_kept_within_a_bound(monkeypatch):
+    monkeypatch.setattr("padron.llm.sentencepiece_codec._KEPT_BYTES", 20_000)
+    codec = Codec(load_model(MODEL))
+    texts = [" ".join(f"word{i * k}" for i in range(40)) + " " + "long" * 50 for k in range(60)]
+    first = [codec.encode(t).tolist() for t in texts]
+    assert len(codec.known) + len(codec.earlier) < 400 and not any(len(w) > 64 for w in codec.known)
+    assert [codec.encode(t).tolist() for t in texts] == first and [codec.decode(np.array(i)) for i in first] == texts
+
+
 def test_decoding_gives_the_text_back(spark):
     model = load_model(MODEL)
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
@@ -59,7 +68,7 @@ def test_language_of_held_out_texts(spark):
     text = lambda lang: " ".join("".join(rng.choice(syllables[lang]) for _ in range(3)) for _ in range(30))
     learn = spark.createDataFrame([(lang, text(lang)) for lang in syllables for _ in range(20)] + [(None, "x"), ("aa", None)], "lang string, text string")
     samples = language_id.language_samples(learn)
-    docs = [(i, text(lang), lang) for i, lang in enumerate([*syllables] * 10)] + [(98, None, "und"), (99, "12 ...", "und")]
+    docs = [(i, text(lang), lang) for i, lang in enumerate([*syllables] * 10)] + [(98, None, "und"), (99, "12 ... ½²", "und")]
     found = language_id.identify_language(spark.createDataFrame(docs, "doc_id long, text string, lang string"), samples)
     got = {r.doc_id: r for r in found.collect()}
     assert all(got[i].nearest == lang and 0 <= got[i].score <= 1 for i, _, lang in docs)
