@@ -109,8 +109,10 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in a shuffled corpus, and its shard if there were one more."""
     written = write_shards(read_table(spark, folder, "documents"), new_work_dir(spark, "shards"), SHARDS)
-    placed = with_slots(written.select("shard", "bucket", "place", "record.doc_id", "record.text"))
-    return placed.select(
-        "doc_id", text_bytes("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
-        shard_of(record_key("doc_id", "text", 0), SHARDS + 1).alias("grown_shard"))
+    # Texts stay out of the join that finds the slots.
+    records = written.select("shard", "bucket", "place", "record.doc_id", text_bytes("record.text").alias("size"),
+                             F.crc32(F.coalesce("record.text", F.lit(""))).alias("text_crc32"),
+                             record_key("record.doc_id", "record.text", 0).alias("key"))
+    return with_slots(records).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        shard_of(F.col("key"), SHARDS + 1).alias("grown_shard"))
