@@ -52,6 +52,12 @@ def _truncate(value: Column) -> Column:
     return F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("decimal(38,0)")
 
 
+def try_whole_number(text: Column | str) -> Column:
+    """The number truncated toward zero as ``decimal(38,0)``; null if the text is no number or too long for one."""
+    t = _c(text)
+    return F.when(is_numeric_text(t), whole_number(t).try_cast("decimal(38,0)")).otherwise(_truncate(t.try_cast(_WIDE)))
+
+
 def zero_filled_int(text: Column | str, int_type: str = "int") -> Column:
     """Missing → 0, else the number truncated toward zero, cast to ``int_type``.
 

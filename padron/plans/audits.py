@@ -205,26 +205,32 @@ def amie_province_mismatch(clean: DataFrame) -> DataFrame:
 TRACKED = ("nombre_institucion", "sostenimiento", "area", "nivel_educacion", "provincia", "canton", "parroquia")
 
 
-def school_history_scd2(clean: DataFrame) -> DataFrame:
-    """Type-2 history: one row per run of years with unchanged tracked attributes."""
+def school_versions(clean: DataFrame) -> DataFrame:
+    """Type-2 history with ``src_line``, the record that represents the school in the version's first year."""
     rows = clean.where(F.col(SCHOOL).isNotNull() & F.col(YEAR).isNotNull())
     tracked = F.struct(*[F.col(c) for c in TRACKED])
     # The first record of each school-year represents it.
     per_year = rows.groupBy(SCHOOL, YEAR).agg(
         F.min(F.struct(F.col(reg.POSITION), tracked.alias("t"))).alias("r")
-    ).select(SCHOOL, YEAR, F.col("r.t").alias("t"))
+    ).select(SCHOOL, YEAR, f"r.{reg.POSITION}", F.col("r.t").alias("t"))
     by_year = Window.partitionBy(SCHOOL).orderBy(YEAR)
     changed = F.when(F.lag("t").over(by_year).eqNullSafe(F.col("t")), 0).otherwise(1)
     runs = (per_year.withColumn("__new", changed)
             .withColumn("__run", F.sum("__new").over(by_year.rowsBetween(Window.unboundedPreceding, 0))))
     spans = runs.groupBy(SCHOOL, "__run").agg(
-        F.min(YEAR).alias("valid_from"), F.max(YEAR).alias("valid_to"), F.first("t").alias("t"))
+        F.min(YEAR).alias("valid_from"), F.max(YEAR).alias("valid_to"), F.first("t").alias("t"),
+        F.min_by(reg.POSITION, YEAR).alias(reg.POSITION))
     last_year = F.max("valid_to").over(Window.partitionBy(SCHOOL))
     return spans.select(
-        SCHOOL, "valid_from", "valid_to", (F.col("valid_to") == last_year).alias("is_current"),
+        reg.POSITION, SCHOOL, "valid_from", "valid_to", (F.col("valid_to") == last_year).alias("is_current"),
         *[F.col(f"t.{c}").alias(c) for c in TRACKED])
 
 
+def school_history_scd2(clean: DataFrame) -> DataFrame:
+    """Type-2 history: one row per run of years with unchanged tracked attributes."""
+    return school_versions(clean).drop(reg.POSITION)
+
+
 def extract_reconciliation(main_clean: DataFrame, annex_clean: DataFrame) -> DataFrame:
     """School-years reported by both extracts, with their differences in totals.
 

@@ -6,8 +6,8 @@
 * ``quarantine_build`` set aside records that break a warehouse rule, with
   the reason, and build the warehouse from the rest;
 * ``two_extract_build`` the main and the supplementary extract as one build;
-* ``incremental_append``, ``school_dim_upsert``, ``location_dim_merge`` grow
-  a stored warehouse with newer school years;
+* ``school_dim_upsert``, ``location_dim_merge``, ``new_facts`` work out how a stored
+  warehouse grows (``loads`` publishes it);
 * ``jdbc_load``        the checked build appended to a relational database.
 
 Built tables are persisted while they are checked and written: the ids are
@@ -23,12 +23,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import INT32_MAX, INT32_MIN, is_numeric_text, whole_number
+from padron.functions.numbers import INT32_MAX, INT32_MIN, is_numeric_text, try_whole_number
 from padron.operators.constraints import duplicate_keys, orphan_references, text_too_long
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
 from padron.plans import registry as reg
-from padron.session import new_work_dir
 from padron.sources.tables import read_table, table_path
 from padron.sources.warehouse import append_tables, resumable_load, write_table
 
@@ -163,8 +162,7 @@ def _parsed(text: DataFrame) -> DataFrame:
     cols, faults = [], []
     for c in text.columns:
         if c in reg.INTEGER_COLUMNS:
-            value = F.when(is_numeric_text(c), whole_number(c)).otherwise(F.col(c))
-            whole = F.floor(value.try_cast("decimal(38,0)"))
+            whole = try_whole_number(c)
             cols.append(F.coalesce(whole, F.lit(0).cast("decimal(38,0)")).alias(c))
             faults.append(F.when(F.col(c).isNotNull() & whole.isNull() & ~is_numeric_text(c), F.lit("not_a_number")))
             faults.append(F.when((is_numeric_text(c) & whole.isNull())
@@ -320,29 +318,6 @@ def new_facts(stored_fact: DataFrame, clean: DataFrame) -> DataFrame:
     return reg.fact_enrolment(newer, start=(r["i"] or 0) + 1)
 
 
-def incremental_append(spark: SparkSession, clean: DataFrame, target: str) -> DataFrame:
-    """Add newer school years to the warehouse at ``target``; returns the new facts.
-
-    Stored facts and locations stay untouched on disk; only new ones are
-    appended. The school table is rewritten with the newest attributes. All
-    is staged first, as the build reads what it changes. Facts go last, so a
-    rerun completes a stopped run, and one after a finished run adds nothing.
-    """
-    stored = {t: read_table(spark, target, t) for t in reg.LOAD_ORDER}
-    stage = new_work_dir(spark, "new-years")
-    locations = location_dim_merge(stored["dim_ubicacion"], clean)
-    known = stored["dim_ubicacion"].select("id_ubicacion")
-    write_table(locations.join(known, "id_ubicacion", "left_anti"), stage, "dim_ubicacion", "overwrite")
-    write_table(school_dim_upsert(stored["dim_institucion"], locations, clean), stage, "dim_institucion", "overwrite")
-    # Under a name without partitions, a table of no rows can be read again.
-    write_table(new_facts(stored["fact_matricula"], clean), stage, "new_facts", "overwrite")
-    for name, staged, mode in (("dim_ubicacion", "dim_ubicacion", "append"),
-                               ("dim_institucion", "dim_institucion", "overwrite"),
-                               ("fact_matricula", "new_facts", "append")):
-        write_table(read_table(spark, stage, staged), target, name, mode, TABLE_COLUMNS[name])
-    return read_table(spark, stage, "new_facts").select(*reg.FACT_COLUMNS)
-
-
 # ---------------------------------------------------------------- declared tables
 
 _TYPES = {"text": ("text", "string"), "int": ("integer", "int"), "ratio": ("decimal", "decimal(10,2)")}

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.ratios import guarded_ratio
-from padron.plans import audits, etl, reports
+from padron.plans import audits, etl, history, loads, places, repair, reports
 from padron.streaming import registry as streaming
 from padron.plans import registry as reg
+from padron.plans.reports import DEFAULT_PERIOD
 from padron.operators import constraints, profiling
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
@@ -416,12 +417,44 @@ def school_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return etl.school_dim_upsert(stored["dim_institucion"], merged, clean)
 
 
+def _versioned(spark: SparkSession, folder: str, purpose: str) -> str:
+    """A new versioned warehouse whose first version is the stored one."""
+    root = new_work_dir(spark, purpose)
+    loads.store_warehouse(spark, root, _tables(spark, folder))
+    return root
+
+
 def warehouse_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
-    """New school years appended to a copy of the stored warehouse; returns the new facts."""
-    target = f"{new_work_dir(spark, 'incremental-append')}/warehouse"
-    for name, table in _tables(spark, folder).items():
-        write_table(table, target, name, "overwrite")
-    return etl.incremental_append(spark, _clean(spark, folder), target)
+    """New school years appended to the stored warehouse, as its next version; returns the new facts."""
+    return loads.append_new_years(spark, _versioned(spark, folder, "incremental-append"), _clean(spark, folder))
+
+
+def warehouse_year_reload(spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """One school year of the stored facts replaced by the registry's records of it; returns all facts."""
+    return loads.reload_year(spark, _versioned(spark, folder, "year-reload"), _clean(spark, folder), period)
+
+
+def warehouse_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored warehouse, new years and a reloaded year as three versions; returns what each of them changed."""
+    root, clean = _versioned(spark, folder, "versions"), _clean(spark, folder)
+    loads.append_new_years(spark, root, clean)
+    loads.reload_year(spark, root, clean, DEFAULT_PERIOD)
+    return loads.describe_versions(spark, root)
+
+
+def school_dim_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts with the attributes that their school had in their own year."""
+    return history.history_load(spark, _extract(spark, folder), new_work_dir(spark, "school-history"))
+
+
+def warehouse_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the stored warehouse that a repair mended or set aside."""
+    return repair.repair_warehouse(spark, _tables(spark, folder), _clean(spark, folder), new_work_dir(spark, "repair"))
+
+
+def registry_etl_conformed_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations of an ETL run that stores each place once, whatever its spelling."""
+    return places.conformed_load(spark, _extract(spark, folder), new_work_dir(spark, "conformed-places"))
 
 
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,25 +71,6 @@ def test_resumed_load_equals_an_uninterrupted_one(spark, data_root, scratch):
     assert again.count() == read_table(spark, whole, "fact_matricula").count()
 
 
-def test_incremental_append_grows_in_place_and_a_rerun_adds_nothing(spark, data_root, scratch):
-    folder, target = f"{data_root}/sf0.001", f"{scratch}/warehouse"
-    stored = {t: read_table(spark, folder, t) for t in registry.LOAD_ORDER}
-    for name, table in stored.items():
-        write_table(table, target, name, "overwrite")
-    before = set(read_table(spark, target, "fact_matricula").inputFiles())
-    clean = registry.clean_registry(read_extract_parquet(spark, folder))
-    first = etl.incremental_append(spark, clean, target)
-    max_id = stored["fact_matricula"].agg(F.max("id_matricula")).first()[0]
-    ids = sorted(r.id_matricula for r in first.collect())
-    assert ids and ids == list(range(max_id + 1, max_id + 1 + len(ids)))
-    newest = stored["fact_matricula"].agg(F.max("anio_lectivo")).first()[0]
-    assert first.where(F.col("anio_lectivo") <= newest).count() == 0
-    grown = {t: _rows(read_table(spark, target, t)) for t in registry.LOAD_ORDER}
-    assert before < set(read_table(spark, target, "fact_matricula").inputFiles())
-    assert etl.incremental_append(spark, clean, target).count() == 0
-    assert grown == {t: _rows(read_table(spark, target, t)) for t in registry.LOAD_ORDER}
-
-
 def test_location_merge_keeps_stored_ids_and_numbers_new_ones(spark, data_root):
     folder = f"{data_root}/sf0.001"
     stored = read_table(spark, folder, "dim_ubicacion")
