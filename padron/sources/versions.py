@@ -78,6 +78,16 @@ def changed_rows(spark: SparkSession, root: str, table: str, version: int) -> tu
             _read(spark, root, before or entry, sorted(set(old) - set(entry["folders"]))))
 
 
+def part_bytes(spark: SparkSession, root: str, table: str) -> dict[str | None, int]:
+    """Bytes that the newest version of a table holds per partition value; empty without a version."""
+    entry, sizes = _manifest(spark, root, current_version(spark, root)).get(table), {}
+    for part, folder in zip(entry["parts"], entry["folders"]) if entry else ():
+        files, at = _files(spark, f"{root}/{folder}")
+        value = None if part == "none" else part[1:]
+        sizes[value] = sizes.get(value, 0) + files.getContentSummary(at).getLength()
+    return sizes
+
+
 def _part_value(value):
     return F.coalesce(F.concat(F.lit("="), value), F.lit("none"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from padron.sources.tables import table_path
 
-PARTITION_COLUMNS = {"fact_matricula": ("anio_lectivo",)}
+PARTITION_COLUMNS = {"fact_matricula": ("anio_lectivo",), "streamed_facts": ("anio_lectivo",)}
 MARKERS = "_load_markers"
 
 
