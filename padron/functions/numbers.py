@@ -55,7 +55,9 @@ def _truncate(value: Column) -> Column:
 def try_whole_number(text: Column | str) -> Column:
     """The number truncated toward zero as ``decimal(38,0)``; null if the text is no number or too long for one."""
     t = _c(text)
-    return F.when(is_numeric_text(t), whole_number(t).try_cast("decimal(38,0)")).otherwise(_truncate(t.try_cast(_WIDE)))
+    whole = F.regexp_replace(t, r"\.[0-9]*\z", "")
+    digits = F.when(whole.rlike("[0-9]"), whole).otherwise("0")
+    return F.when(is_numeric_text(t), digits.try_cast("decimal(38,0)")).otherwise(_truncate(t.try_cast(_WIDE)))
 
 
 def zero_filled_int(text: Column | str, int_type: str = "int") -> Column:

@@ -159,18 +159,19 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 def _parsed(text: DataFrame) -> DataFrame:
     """Clean text records with each integer column parsed wide, and their faults."""
-    cols, faults = [], []
-    for c in text.columns:
-        if c in reg.INTEGER_COLUMNS:
-            whole = try_whole_number(c)
-            cols.append(F.coalesce(whole, F.lit(0).cast("decimal(38,0)")).alias(c))
-            faults.append(F.when(F.col(c).isNotNull() & whole.isNull() & ~is_numeric_text(c), F.lit("not_a_number")))
-            faults.append(F.when((is_numeric_text(c) & whole.isNull())
-                                 | ~F.coalesce(whole, F.lit(0)).between(F.lit(INT32_MIN), F.lit(INT32_MAX)),
-                                 F.lit("out_of_range")))
-        else:
-            cols.append(F.col(f"`{c}`"))
-    return text.select(*cols, F.array(*faults).alias("__number_faults"))
+    counts = [c for c in text.columns if c in reg.INTEGER_COLUMNS]
+    # Parsed in a step of its own, as every number is looked at several times.
+    parsed = text.select("*", *[try_whole_number(c).alias(f"__{c}") for c in counts],
+                         *[is_numeric_text(c).alias(f"__{c}_numeric") for c in counts])
+    faults = []
+    for c in counts:
+        whole, numeric = F.col(f"__{c}"), F.col(f"__{c}_numeric")
+        faults.append(F.when(F.col(c).isNotNull() & whole.isNull() & ~numeric, F.lit("not_a_number")))
+        faults.append(F.when((numeric & whole.isNull()) | ~F.coalesce(whole, F.lit(0)).between(
+            F.lit(INT32_MIN), F.lit(INT32_MAX)), F.lit("out_of_range")))
+    cols = [F.coalesce(f"__{c}", F.lit(0).cast("decimal(38,0)")).alias(c) if c in counts else F.col(f"`{c}`")
+            for c in text.columns]
+    return parsed.select(*cols, F.array(*faults).alias("__number_faults"))
 
 
 def record_reasons(text: DataFrame, rules: str = "all") -> DataFrame:

@@ -13,6 +13,7 @@ from padron.functions import (
     repair_mojibake,
     zero_filled_int,
 )
+from padron.functions.numbers import try_whole_number
 
 
 def test_row_ratio_rounds_the_binary_double_half_to_even(spark):
@@ -45,6 +46,12 @@ def test_zero_filled_int_fails_on_text(spark):
         df.select(zero_filled_int("v")).collect()
 
 
+def test_whole_numbers_are_truncated_alike(spark):
+    texts = ["2.7", " 2.7", "-2.7", " -2.7", ".5", "+3", "3.", "1e1", "12,5", "", None, "9" * 38, "9" * 39]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_whole_number("t")).collect()
+    assert [r[0] if r[0] is None else int(r[0]) for r in rows] == [2, 2, -2, -2, 0, 3, 3, 10, None, None, None, 10**38 - 1, None]
+
+
 def test_mojibake_repair(spark):
     # Made-up values: a province name damaged by a wrong decoding, and clean text.
     df = spark.createDataFrame([("CAÃ\u0091AR",), ("CAÑAR",), ("abcĀ",)], "v string")
