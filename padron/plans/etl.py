@@ -194,8 +194,9 @@ def record_reasons(text: DataFrame, rules: str = "all") -> DataFrame:
     return parsed.withColumn("reasons", merged).drop("__number_faults")
 
 
-def _kept_clean(checked: DataFrame) -> DataFrame:
-    kept = checked.where(F.size("reasons") == 0).drop("reasons")
+def typed_records(checked: DataFrame) -> DataFrame:
+    """Checked records as clean ones: integers of 32 bits, per-sex counts that the extract lacks as null."""
+    kept = checked.drop("reasons")
     cols = [F.col(c).cast("int").alias(c) if c in reg.INTEGER_COLUMNS else F.col(f"`{c}`")
             for c in kept.columns]
     out = kept.select(*cols)
@@ -210,7 +211,7 @@ def quarantine_build(raw: DataFrame, rules: str = "all") -> tuple[DataFrame, Dat
     checked = record_reasons(reg.clean_text_records(raw), rules)
     quarantined = (checked.where(F.size("reasons") > 0)
                    .select(reg.POSITION, reg.SOURCE_FILE, F.explode("reasons").alias("reason")))
-    return quarantined, _kept_clean(checked)
+    return quarantined, typed_records(checked.where(F.size("reasons") == 0))
 
 
 def quarantine_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:

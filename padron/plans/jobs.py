@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.ratios import guarded_ratio
-from padron.plans import audits, etl, history, loads, places, repair, reports
+from padron.plans import audits, etl, forecast, history, identity, loads, master, places, repair, reports
 from padron.streaming import registry as streaming
+from padron.streaming import warehouse as warehouse_stream
 from padron.plans import registry as reg
 from padron.plans.reports import DEFAULT_PERIOD
 from padron.operators import constraints, profiling
@@ -205,6 +206,16 @@ def enrolment_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
     return reports.enrolment_yoy_change(*_stored(spark, folder))
 
 
+def enrolment_change_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly change in students per province, by schools that continue, open and close."""
+    return reports.enrolment_change_sources(*_stored(spark, folder))
+
+
+def enrolment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Students expected per school in the coming school year, and the last year as it would have been forecast."""
+    return forecast.enrolment_forecast(_stored(spark, folder)[0])
+
+
 def zero_teacher_schools(spark: SparkSession, folder: str) -> DataFrame:
     return reports.zero_teacher_schools(*_stored(spark, folder))
 
@@ -457,6 +468,22 @@ def registry_etl_conformed_places(spark: SparkSession, folder: str) -> DataFrame
     return places.conformed_load(spark, _extract(spark, folder), new_work_dir(spark, "conformed-places"))
 
 
+def enrolment_master_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Both extracts loaded with one record per school site and year; returns the merged records."""
+    extracts = {name: _extract(spark, folder, name) for name in ("registro", "registro_anexo")}
+    return master.master_load(spark, extracts, new_work_dir(spark, "enrolment-master"))
+
+
+def quarantine_code_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Records without a school code, with the code found by name and place, loaded under it."""
+    return identity.recovery_load(spark, _extract(spark, folder), new_work_dir(spark, "code-recovery"))
+
+
+def school_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school code with the school that it and other codes stand for."""
+    return identity.school_groups(_clean(spark, folder))
+
+
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The declared columns of the warehouse tables, created and filled with the stored rows."""
     target = f"{new_work_dir(spark, 'warehouse-tables')}/warehouse"
@@ -505,6 +532,13 @@ def stream_school_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.read_schools(spark, f"{run}/schools")
 
 
+def stream_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """All three warehouse tables fed by the streamed extract; returns each fact with its school and place."""
+    run = lasting_work_dir(spark, "stream-warehouse", folder)
+    warehouse_stream.load_warehouse(_stream(spark, folder), f"{run}/warehouse", f"{run}/checkpoint")
+    return warehouse_stream.stored_records(spark, f"{run}/warehouse")
+
+
 def extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """School-years in both extracts and how their totals differ.
 
