@@ -7,9 +7,10 @@ test strings, says how far the next possible occurrence is, which for most
 text is nearly a whole string. Only where the shift is zero does a bucket, by
 the hash of the last block, name the test strings to compare word by word.
 
-Documents are never shuffled or collected. The test strings go to the tasks
-in blocks of at most ``ITEM_BYTES`` of text; further blocks search again over
-a stored table, so neither the driver nor a task holds more than one block.
+The test strings go to the tasks in blocks of about ``ITEM_BYTES`` of text, so
+neither the driver nor a task holds more than one. With one block, documents are only
+scanned. With more, every block but the last scans them for itself and stores
+what it hit; the last one joins that to the documents and adds its own.
 
 Input with odd rows: null and empty texts have no words, match nothing and
 hold nothing; a null item id still marks words but is not listed; items that
@@ -25,14 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.words import LOWER_ALNUM, Words, mix, split_words, text_chunks
+from padron.llm.words import LOWER_ALNUM, Words, mix, run_hashes, split_words, text_chunks
 from padron.session import new_work_dir
 
 WINDOW_WORDS = 10
-ITEM_BYTES = 32 << 20
+ITEM_BYTES = 8 << 20
 _BLOCK = 3
 _LOG_SHIFTS = 20
 _SEGMENT = 256
+#: Stands for a null item id, whose words count but which is not listed.
+_NO_ITEM = -(1 << 63)
 _RESULT = "doc_id long, text string, n_words long, hits array<struct<first:int,last:int>>, items array<long>"
 
 
@@ -45,17 +48,29 @@ def _block_hash(ids: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
 
 
 class PassageTable:
-    """Test strings of equal length with their shift table and suffix buckets."""
-
-    def __init__(self, strings: np.ndarray, items: list[np.ndarray]):
-        self.strings, self.items = strings, items
-        n, self.length = strings.shape
-        self.block = min(_BLOCK, self.length)
-        flat = strings.ravel()
-        self.shift = np.full(1 << _LOG_SHIFTS, self.length - self.block + 1, dtype=np.int64)
-        for end in range(self.block - 1, self.length):
-            h = _block_hash(flat, np.arange(n) * self.length + end, self.block)
-            np.minimum.at(self.shift, h >> np.uint64(64 - _LOG_SHIFTS), self.length - 1 - end)
+    """Test strings of equal length with their shift table and suffix buckets.
+
+    String k is the ``length`` words of ``ids`` from ``starts[k]`` on and stands in the
+    items ``items[cut[k]:cut[k + 1]]``.
+    """
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int):
+        self.ids, self.length, self.block = ids, length, min(_BLOCK, length)
+        order = np.lexsort((owners, run_hashes(ids, length)[starts]))
+        starts, owners = starts[order], owners[order]
+        new = np.zeros(len(starts), dtype=bool)
+        new[0] = True
+        for k in range(length):
+            new[1:] |= ids[starts[1:] + k] != ids[starts[:-1] + k]
+        pair = new | np.r_[True, owners[1:] != owners[:-1]]
+        self.starts, self.items = starts[new], owners[pair]
+        self.cut = np.r_[np.flatnonzero(new[pair]), len(self.items)]
+
+        self.log_shifts = min(_LOG_SHIFTS, len(self.starts).bit_length() + 6)
+        self.shift = np.full(1 << self.log_shifts, length - self.block + 1, dtype=np.int32)
+        for end in range(self.block - 1, length):
+            h = _block_hash(ids, self.starts + end, self.block)
+            np.minimum.at(self.shift, h >> np.uint64(64 - self.log_shifts), length - 1 - end)
         self.order = np.argsort(h)
         self.suffix = h[self.order]
 
@@ -71,7 +86,7 @@ class PassageTable:
         found_at, found = [], []
         while len(at):
             h = _block_hash(words.ids, at, self.block)
-            step = self.shift[h >> np.uint64(64 - _LOG_SHIFTS)]
+            step = self.shift[h >> np.uint64(64 - self.log_shifts)]
             here = np.flatnonzero(step == 0)
             if len(here):
                 low = np.searchsorted(self.suffix, h[here])
@@ -79,7 +94,8 @@ class PassageTable:
                 which = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
                 first = np.repeat(at[here], many) - self.length + 1
                 which = self.order[which]
-                same = (words.ids[first[:, None] + np.arange(self.length)] == self.strings[which]).all(axis=1)
+                string = np.arange(self.length)
+                same = (words.ids[first[:, None] + string] == self.ids[self.starts[which][:, None] + string]).all(axis=1)
                 found_at.append(first[same])
                 found.append(which[same])
             at = at + np.maximum(step, 1)
@@ -89,17 +105,19 @@ class PassageTable:
         return np.concatenate([empty, *found_at]), np.concatenate([empty, *found])
 
 
-def compile_items(ids: list[int | None], texts: list[bytes | None], length: int) -> list[PassageTable]:
+def compile_items(ids: np.ndarray, texts: list[bytes | None], length: int) -> list[PassageTable]:
     """The test strings of all items, by length."""
     words = split_words(texts, LOWER_ALNUM)
-    by_length: dict[int, dict[bytes, set]] = {}
-    for item, a, b in zip(ids, words.offsets.tolist(), words.offsets[1:].tolist()):
-        size = min(length, b - a)
-        for k in range(a, b - size + 1) if size else ():
-            by_length.setdefault(size, {}).setdefault(words.ids[k:k + size].tobytes(), set()).add(item)
-    return [PassageTable(np.frombuffer(b"".join(own), dtype=np.uint64).reshape(-1, size),
-                        [np.array([i for i in items if i is not None], dtype=np.int64) for items in own.values()])
-            for size, own in by_length.items()]
+    size = np.diff(words.offsets)
+    owner = np.repeat(np.arange(len(texts)), size)
+    tables = []
+    for n in np.unique(np.minimum(size, length)).tolist():
+        starts = words.starts(n) if n else words.starts(length)[:0]
+        if n < length:
+            starts = starts[size[owner[starts]] == n]
+        if len(starts):
+            tables.append(PassageTable(words.ids, starts, ids[owner[starts]], n))
+    return tables
 
 
 def _search(tables):
@@ -119,7 +137,7 @@ def _search(tables):
                     np.add.at(edge, first + table.length, -1)
                     row = np.searchsorted(words.offsets, first, side="right") - 1
                     for r, w in zip(row.tolist(), which.tolist()):
-                        items[r].update(table.items[w].tolist())
+                        items[r].update(table.items[table.cut[w]:table.cut[w + 1]].tolist())
                 hit = np.r_[False, np.cumsum(edge[:-1]) > 0]
                 # A run of hit words ends with its document.
                 word_row = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
@@ -134,7 +152,7 @@ def _search(tables):
                     "doc_id": rows.column("doc_id"), "text": rows.column("text"),
                     "n_words": pa.array(np.diff(words.offsets)),
                     "hits": pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
-                    "items": pa.array([sorted(x) for x in items], pa.list_(pa.int64()))})
+                    "items": pa.array([sorted(x - {_NO_ITEM}) for x in items], pa.list_(pa.int64()))})
     return run
 
 
@@ -147,19 +165,30 @@ def find_test_passages(docs: DataFrame, items: DataFrame, length: int = WINDOW_W
     beyond ASCII; A-Z count as lower case.
     """
     spark = docs.sparkSession
-    out = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                      F.expr("cast(null as array<struct<first:int,last:int>>)").alias("hits"),
-                      F.expr("cast(null as array<long>)").alias("items"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     tests = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
     total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
-    folder = new_work_dir(spark, "test-passages")
-    for k in range(blocks):
+
+    def search(rows: DataFrame, k: int) -> DataFrame:
         # Items are dealt by their text, so a block holds its share of them.
         own = tests.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {k}")).toArrow()
-        strings = compile_items(own["item_id"].to_pylist(), own["text"].cast(pa.binary()).to_pylist(), length)
-        if k:
-            out.write.parquet(f"{folder}/{k}")
-            out = spark.read.parquet(f"{folder}/{k}")
-        out = out.mapInArrow(_search(spark.sparkContext.broadcast(strings)), _RESULT)
-    return out
+        ids = own["item_id"].fill_null(_NO_ITEM).to_numpy()
+        strings = compile_items(ids, own["text"].cast(pa.binary()).to_pylist(), length)
+        return rows.mapInArrow(_search(spark.sparkContext.broadcast(strings)), _RESULT)
+
+    none = [F.expr(f"cast(null as {kind})").alias(name)
+            for name, kind in (("hits", "array<struct<first:int,last:int>>"), ("items", "array<long>"))]
+    if blocks == 1:
+        return search(texts.select("*", *none), 0)
+    folder = new_work_dir(spark, "test-passages")
+    for k in range(blocks - 1):
+        hit = search(texts.select("*", *none), k).where(F.size("hits") > 0)
+        # Rows that share an id and a text have the same hits.
+        hit.select(F.col("doc_id").alias("id"), F.md5("text").alias("digest"), "hits", "items").dropDuplicates(
+            ["id", "digest"]).write.parquet(f"{folder}/block={k}")
+    # At most one row for each block and document is gathered.
+    earlier = spark.read.parquet(folder).groupBy("id", "digest").agg(
+        F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.md5("text") == F.col("digest"))
+    return search(texts.join(earlier, same, "left").select("doc_id", "text", "hits", "items"), blocks - 1)
