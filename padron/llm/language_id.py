@@ -22,9 +22,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from padron.llm.sampling import smallest_hashes
+
 SAMPLE_TEXTS = 200
 SAMPLE_CHARS = 1500
 PIECE = 8000
@@ -41,8 +43,7 @@ def language_samples(labelled: DataFrame, *, text_col: str = "text", lang_col: s
     stretches = F.greatest(F.lit(1), F.ceil(F.length(text_col) / chars))
     start = (F.pmod(F.xxhash64(text_col), stretches) * chars + 1).cast("int")
     pairs = labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, start, F.lit(chars)).alias("text"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    chosen = pairs.where("lang is not null and text is not null").withColumn("nth", order).where(F.col("nth") <= texts)
+    chosen = smallest_hashes(pairs.where("lang is not null"), "lang", "text", texts)
     samples: dict[str, list[str]] = {}
     for r in chosen.orderBy("lang", "nth").collect():
         samples.setdefault(r["lang"], []).append(r["text"].lower())

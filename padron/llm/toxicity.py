@@ -17,13 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from padron.llm.sampling import smallest_hashes
 from padron.llm.toxicity_net import WINDOW, ToxicityNet, window_index, windows
 from padron.llm.words import LOWER_ALNUM, Words, split_words, text_chunks
 
 SAMPLE_TEXTS = 1000
+SAMPLE_TEXT_BYTES = 1 << 18
 THRESHOLD = 0.7
 ROUNDS = 4
 _SMOOTHING = 2.0
@@ -35,13 +37,16 @@ _RATE, _EMBEDDING_RATE = 0.01, 0.0005
 
 
 def toxicity_sample(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS, *, id_col: str = "doc_id",
-                    text_col: str = "text", label_col: str = "toxic") -> tuple[list[bytes], np.ndarray]:
-    """Different texts with their labels, of at most ``texts`` labelled documents of each class, chosen by hash."""
-    order = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-              .where("id is not null and label in (0, 1)").withColumn("nth", order).where(F.col("nth") <= texts))
+                    text_col: str = "text", label_col: str = "toxic",
+                    text_bytes: int = SAMPLE_TEXT_BYTES) -> tuple[list[bytes], np.ndarray]:
+    """Different texts with their labels, of at most ``texts`` labelled documents of each class, chosen by hash.
+
+    Texts of more than ``text_bytes`` are not learned from, so the sample has a bounded size.
+    """
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    chosen = smallest_hashes(rows, "label", "id", texts)
     # At most 2 * texts rows of two numbers are broadcast.
-    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= text_bytes)
              .join(F.broadcast(chosen), "id").select("text", "label").toArrow())
     unique = dict(zip(found["text"].cast(pa.binary()).to_pylist(), found["label"].to_pylist()))
     ordered = sorted(unique)
