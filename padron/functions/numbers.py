@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # An integer numeral: optional sign and digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# Integer numerals that always fit 32 bits. Almost every count is one, and they need no decimal arithmetic.
+_SHORT_PATTERN = r"^[+-]?[0-9]{1,9}\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -57,7 +59,8 @@ def try_whole_number(text: Column | str) -> Column:
     t = _c(text)
     whole = F.regexp_replace(t, r"\.[0-9]*\z", "")
     digits = F.when(whole.rlike("[0-9]"), whole).otherwise("0")
-    return F.when(is_numeric_text(t), digits.try_cast("decimal(38,0)")).otherwise(_truncate(t.try_cast(_WIDE)))
+    return (F.when(t.rlike(_SHORT_PATTERN), t.cast("int").cast("decimal(38,0)"))
+            .when(is_numeric_text(t), digits.try_cast("decimal(38,0)")).otherwise(_truncate(t.try_cast(_WIDE))))
 
 
 def zero_filled_int(text: Column | str, int_type: str = "int") -> Column:
@@ -68,4 +71,5 @@ def zero_filled_int(text: Column | str, int_type: str = "int") -> Column:
     """
     t = _c(text)
     value = F.when(is_numeric_text(t), whole_number(t).cast("decimal(38,0)")).otherwise(_truncate(t.cast(_WIDE)))
-    return F.coalesce(value.cast(int_type), F.lit(0).cast(int_type))
+    return F.coalesce(F.when(t.rlike(_SHORT_PATTERN), t.cast("int").cast(int_type)).otherwise(value.cast(int_type)),
+                      F.lit(0).cast(int_type))

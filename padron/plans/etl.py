@@ -28,6 +28,7 @@ from padron.operators.constraints import duplicate_keys, orphan_references, text
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
 from padron.plans import registry as reg
+from padron.session import new_work_dir
 from padron.sources.tables import read_table, table_path
 from padron.sources.warehouse import append_tables, resumable_load, write_table
 
@@ -161,14 +162,13 @@ def _parsed(text: DataFrame) -> DataFrame:
     """Clean text records with each integer column parsed wide, and their faults."""
     counts = [c for c in text.columns if c in reg.INTEGER_COLUMNS]
     # Parsed in a step of its own, as every number is looked at several times.
-    parsed = text.select("*", *[try_whole_number(c).alias(f"__{c}") for c in counts],
-                         *[is_numeric_text(c).alias(f"__{c}_numeric") for c in counts])
+    parsed = text.select("*", *[try_whole_number(c).alias(f"__{c}") for c in counts])
     faults = []
     for c in counts:
-        whole, numeric = F.col(f"__{c}"), F.col(f"__{c}_numeric")
-        faults.append(F.when(F.col(c).isNotNull() & whole.isNull() & ~numeric, F.lit("not_a_number")))
-        faults.append(F.when((numeric & whole.isNull()) | ~F.coalesce(whole, F.lit(0)).between(
-            F.lit(INT32_MIN), F.lit(INT32_MAX)), F.lit("out_of_range")))
+        whole = F.col(f"__{c}")
+        unread = F.when(is_numeric_text(c), F.lit("out_of_range")).otherwise(F.lit("not_a_number"))
+        faults.append(F.when(F.col(c).isNotNull() & whole.isNull(), unread).when(
+            ~whole.between(F.lit(INT32_MIN), F.lit(INT32_MAX)), F.lit("out_of_range")))
     cols = [F.coalesce(f"__{c}", F.lit(0).cast("decimal(38,0)")).alias(c) if c in counts else F.col(f"`{c}`")
             for c in text.columns]
     return parsed.select(*cols, F.array(*faults).alias("__number_faults"))
@@ -190,28 +190,50 @@ def record_reasons(text: DataFrame, rules: str = "all") -> DataFrame:
             F.when(F.col("cod_amie").isNull(), F.lit("no_code")),
             F.when(F.coalesce(text_too_long("cod_amie", 20), F.lit(False)), F.lit("code_too_long")),
             F.when(text_long, F.lit("text_too_long"))))
-    merged = F.array_distinct(F.filter(F.flatten(F.array(*reasons)), lambda r: r.isNotNull()))
+    # Without a lambda, which Spark would interpret for every record, the whole check is compiled.
+    merged = F.array_except(F.concat(*reasons), F.array(F.lit(None).cast("string")))
     return parsed.withColumn("reasons", merged).drop("__number_faults")
 
 
-def typed_records(checked: DataFrame) -> DataFrame:
-    """Checked records as clean ones: integers of 32 bits, per-sex counts that the extract lacks as null."""
-    kept = checked.drop("reasons")
-    cols = [F.col(c).cast("int").alias(c) if c in reg.INTEGER_COLUMNS else F.col(f"`{c}`")
-            for c in kept.columns]
-    out = kept.select(*cols)
-    for c in reg.OPTIONAL_COUNTS:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None).cast("int"))
-    return out
+def stored_records(checked: DataFrame) -> DataFrame:
+    """Checked records with integers of 32 bits and ``reasons``, stored for the tables built from them.
+
+    A build reads its records many times; stored, they are parsed and checked
+    once. Numbers out of range are null (their records have a reason), as are
+    per-sex counts that the extract lacks.
+    """
+    cols = [F.col(c).try_cast("int").alias(c) if c in reg.INTEGER_COLUMNS else F.col(f"`{c}`")
+            for c in checked.columns]
+    cols += [F.lit(None).cast("int").alias(c) for c in reg.OPTIONAL_COUNTS if c not in checked.columns]
+    spark = checked.sparkSession
+    folder = new_work_dir(spark, "checked-records")
+    write_table(checked.select(*cols), folder, "records", "overwrite")
+    return read_table(spark, folder, "records")
+
+
+def kept_records(stored: DataFrame) -> DataFrame:
+    """Stored records without a reason to set them aside, as clean ones."""
+    return stored.where(F.size("reasons") == 0).drop("reasons")
 
 
 def quarantine_build(raw: DataFrame, rules: str = "all") -> tuple[DataFrame, DataFrame]:
     """(quarantined records with reasons, clean kept records)."""
-    checked = record_reasons(reg.clean_text_records(raw), rules)
-    quarantined = (checked.where(F.size("reasons") > 0)
+    stored = stored_records(record_reasons(reg.clean_text_records(raw), rules))
+    quarantined = (stored.where(F.size("reasons") > 0)
                    .select(reg.POSITION, reg.SOURCE_FILE, F.explode("reasons").alias("reason")))
-    return quarantined, typed_records(checked.where(F.size("reasons") == 0))
+    return quarantined, kept_records(stored)
+
+
+def overwrite_warehouse(clean: DataFrame, target: str) -> None:
+    """Build the three tables from clean records and overwrite those at ``target``, parents first.
+
+    Schools look up their location in the written table.
+    """
+    spark = clean.sparkSession
+    write_table(reg.dim_location(clean), target, "dim_ubicacion", "overwrite", reg.DIM_LOCATION_COLUMNS)
+    schools = reg.dim_institution(clean, read_table(spark, target, "dim_ubicacion"))
+    write_table(schools, target, "dim_institucion", "overwrite", reg.DIM_INSTITUTION_COLUMNS)
+    write_table(reg.fact_enrolment(clean), target, "fact_matricula", "overwrite", reg.FACT_COLUMNS)
 
 
 def quarantine_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -223,10 +245,7 @@ def quarantine_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFra
     """
     quarantined, kept = quarantine_build(raw)
     write_table(quarantined, target, "quarantine", "overwrite")
-    built = _persist(reg.build_warehouse(kept))
-    for name in reg.LOAD_ORDER:
-        write_table(built[name], target, name, "overwrite", TABLE_COLUMNS[name])
-    _unpersist(built)
+    overwrite_warehouse(kept, target)
     return read_table(spark, target, "quarantine")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from padron.operators.components import connected_components
 from padron.plans import registry as reg
-from padron.plans.etl import TABLE_COLUMNS, record_reasons, typed_records
+from padron.plans.etl import kept_records, overwrite_warehouse, record_reasons, stored_records
 from padron.plans.places import conform_text
 from padron.sources.tables import read_table
 from padron.sources.warehouse import write_table
@@ -77,16 +77,14 @@ def recovery_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame
     for which no single code is found, go to the table ``quarantine`` with their
     reasons. A rerun writes the same tables. Returns the records looked up.
     """
-    checked = record_reasons(reg.clean_text_records(raw))
-    kept = typed_records(checked.where(F.size("reasons") == 0))
-    lost = typed_records(checked.where(F.col("reasons") == F.array(F.lit("no_code"))))
+    checked = stored_records(record_reasons(reg.clean_text_records(raw)))
+    kept = kept_records(checked)
+    lost = checked.where(F.col("reasons") == F.array(F.lit("no_code"))).drop("reasons")
     write_table(find_codes(lost, kept), target, "looked_up", "overwrite")
     looked_up = read_table(spark, target, "looked_up")
 
     recovered = looked_up.where(F.col("cod_amie").isNotNull()).drop("candidates")
     aside = checked.where(F.size("reasons") > 0).select(reg.POSITION, reg.SOURCE_FILE, F.explode("reasons").alias("reason"))
     write_table(aside.join(recovered.select(reg.POSITION), reg.POSITION, "left_anti"), target, "quarantine", "overwrite")
-    built = reg.build_warehouse(kept.unionByName(recovered))
-    for name in reg.LOAD_ORDER:
-        write_table(built[name], target, name, "overwrite", TABLE_COLUMNS[name])
+    overwrite_warehouse(kept.unionByName(recovered), target)
     return looked_up.select(reg.POSITION, reg.SOURCE_FILE, "anio_lectivo", "cod_amie", "candidates")

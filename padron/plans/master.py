@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.ratios import guarded_ratio
 from padron.plans import registry as reg
-from padron.plans.etl import TABLE_COLUMNS, record_reasons, typed_records
+from padron.plans.etl import kept_records, overwrite_warehouse, record_reasons, stored_records
 from padron.sources.tables import read_table
 from padron.sources.warehouse import write_table
 
@@ -62,17 +62,16 @@ def master_load(spark: SparkSession, extracts: dict[str, DataFrame], target: str
     """
     kept, aside = [], []
     for (name, raw), start in zip(extracts.items(), (0, _SECOND), strict=True):
-        checked = _checked(raw)
+        checked = stored_records(_checked(raw))
+        reported = {name for _, name in reg.registry_header_map(raw)}
         aside.append(checked.where(F.size("reasons") > 0).select(
             F.lit(name).alias("extract"), reg.POSITION, reg.SOURCE_FILE, F.explode("reasons").alias("reason")))
-        kept.append(typed_records(checked.where(F.size("reasons") == 0)).withColumns({
+        kept.append(kept_records(checked).withColumns({
             "extract": F.lit(name), "position": F.col(reg.POSITION) + F.lit(start), "rank": F.lit(start) - F.col(reg.POSITION),
-            "per_sex": F.lit(any(c in checked.columns for c in reg.OPTIONAL_COUNTS))}))
+            "per_sex": F.lit(any(c in reported for c in reg.OPTIONAL_COUNTS))}))
     write_table(aside[0].unionByName(aside[1]), target, "quarantine", "overwrite")
     write_table(merge_records(kept[0].unionByName(kept[1])), target, "master_records", "overwrite")
     master = read_table(spark, target, "master_records")
-    built = reg.build_warehouse(master.drop(reg.POSITION).withColumnRenamed("position", reg.POSITION))
-    for name in reg.LOAD_ORDER:
-        write_table(built[name], target, name, "overwrite", TABLE_COLUMNS[name])
+    overwrite_warehouse(master.drop(reg.POSITION).withColumnRenamed("position", reg.POSITION), target)
     return master.select("extract", reg.POSITION, "cod_amie", "anio_lectivo", "nombre_institucion", *reg.COUNT_COLUMNS,
                          guarded_ratio("total_estudiantes", "total_docentes").alias("ratio_est_docente"), "records")

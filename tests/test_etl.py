@@ -93,3 +93,10 @@ def test_quarantine_reasons(spark, scratch):
     assert got == [(1, "no_code"), (2, "code_too_long"), (3, "text_too_long"), (4, "not_a_number"),
                    (5, "out_of_range")]
     assert [r.src_line for r in kept.collect()] == [6]
+
+
+def test_tables_are_built_from_records_checked_once(spark, data_root):
+    raw = read_extract_parquet(spark, f"{data_root}/sf0.001")
+    for rows in etl.quarantine_build(raw):
+        assert not set(rows.inputFiles()) & set(raw.inputFiles())
+        assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString().upper()
