@@ -14,7 +14,6 @@ Only the id of a place depends on when it first arrived; it never changes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +63,8 @@ def load_warehouse(stream: DataFrame, root: str, checkpoint: str) -> None:
         if read_version(spark, root, BATCHES).where(F.col("batch_id") == batch_id).head(1):
             return
         quarantined, kept = quarantine_build(batch)
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
         done = spark.range(batch_id, batch_id + 1).toDF("batch_id")
         publish_version(spark, root, _changes(spark, root, quarantined, kept) | {BATCHES: Change(done)})
-        kept.unpersist()
 
     _run(stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
