@@ -11,8 +11,8 @@ column, with the work spread over the cluster:
 2. each row's rank inside its bucket comes from ``row_number()`` over a
    window partitioned by bucket;
 3. rows per bucket are counted and turned into offsets: running sums inside
-   buckets of buckets, and again over those. Three levels of 2^20 cover every
-   bigint, so the running sum at the top has a handful of rows.
+   buckets of buckets, and again over those. Three levels of 2^17 leave a
+   few thousand groups of bigints at most, so the running sum at the top is short.
 
 The plan is lazy and the same for every input. The ids depend only on the data, never on partitioning or task order, so a
 recomputed task produces the same ids.
@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+# A bucket is ranked by one task. Buckets of this size fit its memory and keep all cores busy from a million rows on.
+DEFAULT_BUCKET_WIDTH = 1 << 17
 _LEVELS = 3
 
 

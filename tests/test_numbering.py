@@ -32,6 +32,18 @@ def test_clumped_keys(spark):
     _check(number_rows(df, "k", "id", bucket_width=64))
 
 
+def test_a_million_rows_are_ranked_by_several_tasks(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        numbered = number_rows(spark.range(1 << 20).withColumnRenamed("id", "k"), "k", "id")
+        tasks = numbered.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(r["count"] for r in tasks) == 1 << 20
+    assert max(r["count"] for r in tasks) < 1 << 20
+
+
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k long")
     assert number_rows(df, "k", "id").count() == 0
