@@ -22,6 +22,8 @@ from padron.streaming.registry import FACT_STREAM_COLUMNS
 
 FACTS, FILES = "streamed_facts", "compacted_files"
 FILE_BYTES = 256 << 20
+#: Stored facts are small, but the task that writes them sorts them by year as whole rows in memory.
+TASK_ROWS = 2 << 20
 
 
 def _landed(spark: SparkSession, output: str) -> tuple[set[str], DataFrame | None]:
@@ -35,11 +37,12 @@ def _landed(spark: SparkSession, output: str) -> tuple[set[str], DataFrame | Non
     return {unquote(f) for f in facts.inputFiles()}, facts
 
 
-def compact_facts(spark: SparkSession, output: str, store: str, *, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact_facts(spark: SparkSession, output: str, store: str, *, file_bytes: int = FILE_BYTES,
+                  task_rows: int = TASK_ROWS) -> DataFrame:
     """Bring the store up to date with the ingest's folder and return all its facts.
 
     A year is rewritten until it holds ``file_bytes``; from then on new rows
-    go to files beside those it has.
+    go to files beside those it has. About ``task_rows`` facts go to one task, however small their files.
     """
     files, facts = _landed(spark, output)
     begun = current_version(spark, store) > 0
@@ -56,7 +59,8 @@ def compact_facts(spark: SparkSession, output: str, store: str, *, file_bytes: i
         size = spark.read.format("binaryFile").load(new).agg(F.sum("length")).first()[0] + sum(
             part_bytes(spark, store, FACTS).get(y, 0) for y in small)
         # Ranges cut a large year into several files and leave a small one whole, but for those at a border.
-        rows = rows.repartitionByRange(-(-size // file_bytes), "anio_lectivo", "src_line")
+        tasks = max(-(-size // file_bytes), -(-rows.count() // task_rows))
+        rows = rows.repartitionByRange(tasks, "anio_lectivo", "src_line")
         publish_version(spark, store, {FACTS: Change(rows, replaced=small),
                                        FILES: Change(spark.createDataFrame([(f,) for f in new], "path string"), replaced=())})
     if not new and not begun:

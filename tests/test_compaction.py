@@ -44,3 +44,13 @@ def test_every_record_is_kept_once(spark, data_root, scratch, monkeypatch):
     assert {"2020", "2019-2020 INICIO "} <= {r.anio_lectivo for r in rows}
     assert set(_files_per_year(compacted).values()) == {1}
     assert Counter(compact_facts(spark, facts, store).collect()) == rows
+
+
+def test_many_facts_of_one_year_go_to_several_tasks(spark, data_root, scratch):
+    raw = read_table(spark, f"{data_root}/sf0.001", "registro").where("AMIE is not null").withColumn("Anio_lectivo", F.lit("2020-2021 Inicio"))
+    raw.write.parquet(f"{scratch}/landing")
+    ingest_facts(read_landing(spark, f"{scratch}/landing", raw.schema), f"{scratch}/facts", f"{scratch}/checkpoint")
+    total = raw.count()
+    compacted = compact_facts(spark, f"{scratch}/facts", f"{scratch}/store", task_rows=total // 4)
+    files = [r["count"] for r in compacted.groupBy("_metadata.file_path").count().collect()]
+    assert sum(files) == total and max(files) < total // 2
