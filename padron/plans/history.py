@@ -41,8 +41,10 @@ def history_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """
     quarantined, kept = quarantine_build(raw)
     write_table(quarantined, target, "quarantine", "overwrite")
-    numbered = number_rows(school_versions(kept), reg.POSITION, VERSION_KEY).drop(reg.POSITION)
-    write_table(numbered, target, "school_versions", "overwrite")
+    # Numbering reads its rows twice, so the versions are worked out before.
+    write_table(school_versions(kept), target, "unnumbered_versions", "overwrite")
+    found = read_table(spark, target, "unnumbered_versions")
+    write_table(number_rows(found, reg.POSITION, VERSION_KEY).drop(reg.POSITION), target, "school_versions", "overwrite")
     versions = read_table(spark, target, "school_versions")
     write_table(versioned_facts(reg.fact_enrolment(kept), versions), target, "facts", "overwrite")
     facts = read_table(spark, target, "facts")

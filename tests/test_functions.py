@@ -13,7 +13,7 @@ from padron.functions import (
     repair_mojibake,
     zero_filled_int,
 )
-from padron.functions.numbers import try_whole_number
+from padron.functions.numbers import try_int, try_whole_number
 
 
 def test_row_ratio_rounds_the_binary_double_half_to_even(spark):
@@ -52,6 +52,12 @@ def test_whole_numbers_are_truncated_alike(spark):
     assert [r[0] if r[0] is None else int(r[0]) for r in rows] == [2, 2, -2, -2, 0, 3, 3, 10, None, None, None, 10**38 - 1, None]
 
 
+def test_integers_that_do_not_fit_are_null(spark):
+    texts = ["007", "12.9", "-2147483648", "2147483647.5", "2147483648", "x", "", None, " 5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_int("t")).collect()
+    assert [r[0] for r in rows] == [7, 12, -2147483648, 2147483647, None, None, None, None, 5]
+
+
 def test_mojibake_repair(spark):
     # Made-up values: a province name damaged by a wrong decoding, and clean text.
     df = spark.createDataFrame([("CAÃ\u0091AR",), ("CAÑAR",), ("abcĀ",)], "v string")
