@@ -288,12 +288,14 @@ def two_extract_build(main: DataFrame, annex: DataFrame,
 
 def two_extract_load(spark: SparkSession, main: DataFrame, annex: DataFrame, target: str) -> DataFrame:
     """Load both extracts into one warehouse at ``target``; returns the facts with their extract."""
-    built = _persist(two_extract_build(main, annex))
+    built = two_extract_build(main, annex)
+    # Only the locations are read again, by the schools; facts are written as they are built.
+    locations = built["dim_ubicacion"].persist(StorageLevel.MEMORY_AND_DISK)
     columns = {**TABLE_COLUMNS, "fact_matricula": (*reg.FACT_COLUMNS, "extract")}
     write_table(built["quarantine"], target, "quarantine", "overwrite")
     for name in reg.LOAD_ORDER:
         write_table(built[name], target, name, "overwrite", columns[name])
-    _unpersist(built)
+    locations.unpersist()
     return read_table(spark, target, "fact_matricula").select(
         "id_matricula", "extract", *[c for c in reg.FACT_COLUMNS if c != "id_matricula"])
 
