@@ -155,3 +155,10 @@ def test_places_are_stored_once(spark, scratch):
         (4, "LOJA", 12, "LOJA", 1101, 1, 1), (5, "LOJA", 0, "LOJA", 1101, 1, 1), (6, None, 0, "LOJA", 0, 1, 1)]
     schools = read_table(spark, f"{scratch}/out", "dim_institucion")
     assert {r.cod_amie: r.id_ubicacion for r in schools.collect()} == dict(zip("ABCDEFGH", (1, 1, 1, 2, 3, 4, 5, 6)))
+
+
+def test_records_of_a_large_file_are_not_gathered_to_find_their_columns(spark, scratch):
+    rows = read_landed_files(spark, {"a": _write(scratch, "one.csv", ["a;b", "1;NA"]), "b": _write(scratch, "two.csv", ["b;a", "3;4"])})
+    assert sorted(tuple(r)[2:] for r in rows.collect()) == [(1, "1", None), (1, "4", "3")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
