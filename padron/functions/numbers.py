@@ -66,7 +66,17 @@ def try_whole_number(text: Column | str) -> Column:
 def try_int(text: Column | str) -> Column:
     """The number truncated toward zero as a 32-bit integer; null if the text is no number or the number does not fit."""
     t = _c(text)
-    return F.when(t.rlike(_SHORT_PATTERN), t.cast("int")).otherwise(try_whole_number(t).try_cast("int"))
+    whole = F.regexp_replace(t, r"\.[0-9]*\z", "")
+    # In few steps, as wide records have many counts and Java leaves long methods uncompiled.
+    return (F.when(t.rlike(_SHORT_PATTERN), t.cast("int"))
+            .when(is_numeric_text(t), F.when(whole.rlike("[0-9]"), whole.try_cast("int")).otherwise(0))
+            .otherwise(_truncate(t.try_cast(_WIDE)).try_cast("int")))
+
+
+def is_number(text: Column | str) -> Column:
+    """True when the text is a number of any size, an exponent included (null stays null)."""
+    t = _c(text)
+    return is_numeric_text(t) | t.try_cast(_WIDE).isNotNull()
 
 
 def zero_filled_int(text: Column | str, int_type: str = "int") -> Column:

@@ -17,13 +17,15 @@ deterministic, so a lost block is recomputed to the same values.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import INT32_MAX, INT32_MIN, is_numeric_text, try_int, try_whole_number
+from padron.functions.numbers import INT32_MAX, INT32_MIN, is_number, try_int
 from padron.operators.constraints import duplicate_keys, orphan_references, text_too_long
 from padron.operators.keys import latest_per_key, null_safe_lookup
 from padron.operators.numbering import number_rows
@@ -158,13 +160,6 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 # ---------------------------------------------------------------- quarantine
 
 
-def _number_fault(text: str, number: str) -> Column:
-    """Why a text gave no number of 32 bits; null if it did or is missing."""
-    too_large = is_numeric_text(text) | try_whole_number(text).isNotNull()
-    return F.when(F.col(text).isNotNull() & F.col(number).isNull(),
-                  F.when(too_large, F.lit("out_of_range")).otherwise(F.lit("not_a_number")))
-
-
 def record_reasons(text: DataFrame, rules: str = "all") -> DataFrame:
     """Clean records with ``reasons``: the warehouse rules each breaks.
 
@@ -174,20 +169,23 @@ def record_reasons(text: DataFrame, rules: str = "all") -> DataFrame:
     counts = [c for c in text.columns if c in reg.INTEGER_COLUMNS]
     # Parsed in a step of its own, as every number is looked at several times.
     parsed = text.select("*", *[try_int(c).alias(f"__{c}") for c in counts])
-    faults = [_number_fault(c, f"__{c}") for c in counts]
+    # What is wrong with a record is worked out only where something is: (whether, reason).
+    rules_broken = [(F.col(c).isNotNull() & F.col(f"__{c}").isNull(),
+                     F.when(is_number(c), F.lit("out_of_range")).otherwise(F.lit("not_a_number"))) for c in counts]
     if rules == "all":
         text_long = F.lit(False)
         for col, n in RECORD_TEXT_BOUNDS:
             if col in text.columns:
                 text_long = text_long | F.coalesce(text_too_long(col, n), F.lit(False))
-        faults += [F.when(F.col("cod_amie").isNull(), F.lit("no_code")),
-                   F.when(text_too_long("cod_amie", 20), F.lit("code_too_long")),
-                   F.when(text_long, F.lit("text_too_long"))]
+        rules_broken += [(F.col("cod_amie").isNull(), F.lit("no_code")),
+                         (F.coalesce(text_too_long("cod_amie", 20), F.lit(False)), F.lit("code_too_long")),
+                         (text_long, F.lit("text_too_long"))]
     # Without a lambda, which Spark would interpret for every record, the whole check is compiled.
     # Most records have no fault and need no list put together.
     none = F.array().cast("array<string>")
-    reasons = F.when(F.coalesce(*faults, F.lit(None)).isNull(), none).otherwise(
-        F.array_except(F.array(*faults), F.array(F.lit(None).cast("string"))))
+    faulty = reduce(or_, (broken for broken, _ in rules_broken), F.lit(False))
+    faults = F.array(*[F.when(broken, reason) for broken, reason in rules_broken])
+    reasons = F.when(faulty, F.array_except(faults, F.array(F.lit(None).cast("string")))).otherwise(none)
     cols = [F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.col(f"__{c}")).alias(c) if c in counts else F.col(f"`{c}`")
             for c in text.columns]
     return parsed.select(*cols, reasons.alias("reasons"))

@@ -39,13 +39,17 @@ def _fill_code(places: DataFrame, code: str, names: list[str]) -> DataFrame:
     return places.join(known, names, "left").withColumn(code, filled).drop("__code")
 
 
-def conform_places(clean: DataFrame) -> DataFrame:
+def written_places(clean: DataFrame) -> DataFrame:
+    """Distinct locations as written, with their records and first position."""
+    return clean.groupBy(*reg.LOCATION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("records"), F.min(reg.POSITION).alias("first"))
+
+
+def conform_places(written: DataFrame) -> DataFrame:
     """Each location as written (``w0`` to ``w6``) with its conformed columns, records and first position.
 
-    Records are reduced to distinct locations first, so everything else is small.
+    Missing codes are looked for among all locations, so ``written`` is read several times.
     """
-    written = clean.groupBy(*reg.LOCATION_COLUMNS).agg(
-        F.count(F.lit(1)).alias("records"), F.min(reg.POSITION).alias("first"))
     places = written.select("records", "first", *[F.col(c).alias(f"w{k}") for k, c in enumerate(reg.LOCATION_COLUMNS)],
                             *[(conform_text(F.col(c)) if c in TEXTS else F.col(c)).alias(c) for c in reg.LOCATION_COLUMNS])
     return _fill_code(_fill_code(places, "cod_provincia", ["provincia"]), "cod_canton", ["provincia", "canton"])
@@ -59,8 +63,10 @@ def conformed_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFram
     """
     quarantined, kept = quarantine_build(raw)
     write_table(quarantined, target, "quarantine", "overwrite")
-    write_table(conform_places(kept), target, "written_places", "overwrite")
-    written = read_table(spark, target, "written_places")
+    # Stored, the distinct locations are gathered from the records only once.
+    write_table(written_places(kept), target, "written_places", "overwrite")
+    write_table(conform_places(read_table(spark, target, "written_places")), target, "place_spellings", "overwrite")
+    written = read_table(spark, target, "place_spellings")
     united = written.groupBy(*reg.LOCATION_COLUMNS).agg(
         F.count(F.lit(1)).alias("variants"), F.sum("records").alias("records"), F.min("first").alias("first"))
     write_table(number_rows(united, "first", "id_ubicacion"), target, "conformed_places", "overwrite",

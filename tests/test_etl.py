@@ -100,3 +100,14 @@ def test_tables_are_built_from_records_checked_once(spark, data_root):
     for rows in etl.quarantine_build(raw):
         assert not set(rows.inputFiles()) & set(raw.inputFiles())
         assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString().upper()
+
+
+def test_a_count_is_parsed_in_few_steps(spark):
+    text = spark.createDataFrame([("12",), ("1e99",), ("9999999999",), ("s/d",), (None,)], "total_docentes string")
+    checked = etl.record_reasons(text, "numbers")
+    assert [(r.total_docentes, r.reasons) for r in checked.collect()] == [
+        (12, []), (None, ["not_a_number"]), (None, ["out_of_range"]), (None, ["not_a_number"]), (0, [])]
+    assert spark.range(1).select(F.lit("1e20").alias("total_docentes")).transform(
+        etl.record_reasons, "numbers").first().reasons == ["out_of_range"]
+    plan = etl.record_reasons(text, "numbers")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.upper().count("RLIKE") <= 4

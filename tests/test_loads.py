@@ -162,3 +162,11 @@ def test_records_of_a_large_file_are_not_gathered_to_find_their_columns(spark, s
     assert sorted(tuple(r)[2:] for r in rows.collect()) == [(1, "1", None), (1, "4", "3")]
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan
+
+
+def test_records_are_grouped_once_to_conform_their_places(spark, scratch, monkeypatch):
+    read, conform = [], places.conform_places
+    monkeypatch.setattr(places, "conform_places", lambda rows: read.append(rows) or conform(rows))
+    raw = read_extract_csv(spark, _write(scratch, "registro.csv", [HEADER, *ROWS]))
+    places.conformed_load(spark, raw, f"{scratch}/out")
+    assert read[0].inputFiles() and all("/written_places.parquet/" in f for f in read[0].inputFiles())
